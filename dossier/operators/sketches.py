@@ -1,0 +1,54 @@
+"""Approximate summaries that stay small however large the input grows.
+
+``heavy_hitters`` is the Misra-Gries frequent-items summary (Misra & Gries,
+1982), merged across partitions as in "Mergeable Summaries" (Agarwal et al.,
+2012): each partition keeps at most ``k`` counters, every counter
+underestimates its item's true count by at most ``n_p / (k + 1)``, and adding
+the per-partition summaries bounds the total error by ``n / (k + 1)``. Only
+``k`` rows per partition reach the shuffle, so one item holding a third of
+all rows costs nothing extra.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, functions as F, types as T
+
+
+def heavy_hitters(df: DataFrame, column: str, k: int = 2000) -> DataFrame:
+    """Per item of ``column`` (NULLs skipped): ``approxCount``, an underestimate
+    of its row count by at most ``n / (k + 1)``. Items absent from the result
+    hold at most ``n / (k + 1)`` rows.
+    """
+    schema = T.StructType([T.StructField("item", df.schema[column].dataType), T.StructField("c", T.LongType())])
+
+    # Defined here so that the task closure carries it: executors need only
+    # pandas, not this package.
+    def _misra_gries(counts: pd.Series, k: int) -> pd.Series:
+        # Subtracting the (k+1)-th largest count from every count and keeping
+        # the positive rest gives the summary the one-pass algorithm reaches;
+        # each item's error is at most the subtracted amount.
+        if len(counts) <= k:
+            return counts
+        ordered = counts.sort_values(ascending=False, kind="stable")
+        kept = ordered.iloc[:k] - ordered.iloc[k]
+        return kept[kept > 0]
+
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = None
+        for b in batches:
+            vc = b[column].dropna().value_counts()
+            total = vc if total is None else total.add(vc, fill_value=0)
+            if len(total) > 8 * k:
+                total = _misra_gries(total, k)
+        if total is None:
+            return
+        s = _misra_gries(total, k)
+        yield pd.DataFrame({"item": s.index.to_numpy(), "c": s.to_numpy().astype("int64")})
+
+    partial = df.select(column).mapInPandas(summarise, schema)
+    return partial.groupBy("item").agg(F.sum("c").cast("long").alias("approxCount")).withColumnRenamed(
+        "item", column
+    )
