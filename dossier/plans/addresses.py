@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from dossier import schemas
 from dossier.functions.countries import country_key
+from dossier.functions.freetext import free_text_address
 from dossier.operators import addresses as ops
+from dossier.operators.graph import connected_components
 from dossier.sources import tables
 
 
@@ -80,3 +82,48 @@ def customers_sharing_address_at(spark: SparkSession, folder: str) -> DataFrame:
         F.sort_array(F.collect_list("customerId")).alias("customerIds"),
     )
     return per.where(F.col("customers") >= 2)
+
+
+def linked_customer_groups(addresses: DataFrame) -> DataFrame:
+    """Customer ids grouped into components linked by identical address text.
+
+    Each address text links its customers as a star around the text's
+    smallest id (one edge per customer, never all pairs); the components of
+    that graph are the groups. Ids linked to no other id are left out.
+    """
+    pairs = addresses.where(F.col("address").isNotNull() & F.col("customerId").isNotNull()).select(
+        "address", "customerId"
+    ).distinct()
+    hubs = pairs.groupBy("address").agg(F.min("customerId").alias("hub"))
+    edges = pairs.join(hubs, "address").where(F.col("customerId") != F.col("hub")).select(
+        F.col("customerId").alias("src"), F.col("hub").alias("dst")
+    )
+    comps = connected_components(edges, "src", "dst")
+    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("groupSize"))
+    return comps.join(sizes, "component").select(
+        F.col("node").alias("customerId"), F.col("component").alias("groupId"), "groupSize"
+    )
+
+
+def linked_customer_groups_at(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer ids sharing address text, directly or through others, as groups."""
+    return linked_customer_groups(tables.addresses_text(spark, folder))
+
+
+def free_text_addresses(df: DataFrame, column: str = "address") -> DataFrame:
+    """Append ``number, road, city, country`` parsed leniently from free text."""
+    p = free_text_address(F.col(column))
+    return df.select(*df.columns, p["number"].alias("number"), p["road"].alias("road"),
+                     p["city"].alias("city"), p["country"].alias("country"))
+
+
+def free_text_address_parse_at(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored addresses and address-change messages parsed without the strict grammar."""
+    stored = tables.addresses_text(spark, folder).select(
+        F.lit("address_data").alias("source"), F.lit(None).cast("long").alias("feed_id"),
+        "addressId", "customerId", "address",
+    )
+    feed = tables.address_feed(spark, folder).select(
+        F.lit("address_feed").alias("source"), "feed_id", "addressId", "customerId", "address"
+    )
+    return free_text_addresses(stored.unionByName(feed))

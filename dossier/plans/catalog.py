@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dossier.plans import addresses, documents, profiling, quality, screening
+from dossier.plans import addresses, documents, jobs, profiling, quality, screening
 
 QUERIES = {
     "customer_accounts": documents.customer_accounts_at,
@@ -30,6 +30,8 @@ QUERIES = {
     "country_variants": addresses.country_variants_at,
     "city_summary": addresses.city_summary_at,
     "customers_sharing_address": addresses.customers_sharing_address_at,
+    "linked_customer_groups": addresses.linked_customer_groups_at,
+    "free_text_address_parse": addresses.free_text_address_parse_at,
     "orphan_accounts": quality.orphan_accounts_at,
     "orphan_addresses": quality.orphan_addresses_at,
     "customers_without_children": quality.customers_without_children_at,
@@ -40,4 +42,10 @@ QUERIES = {
     "approx_balance_quantiles": profiling.approx_balance_quantiles_at,
     "approx_distinct_customers_per_country": profiling.approx_distinct_customers_per_country_at,
     "approx_top_account_holders": profiling.approx_top_account_holders_at,
+    "job_customer_accounts": jobs.job_customer_accounts_at,
+    "job_customer_documents": jobs.job_customer_documents_at,
+    "job_scoring": jobs.job_scoring_at,
+    "job_customer_model": jobs.job_customer_model_at,
+    "chain_rerun": jobs.chain_rerun_at,
+    "single_file_write": jobs.single_file_write_at,
 }
