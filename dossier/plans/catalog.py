@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dossier.plans import addresses, documents, jobs, profiling, quality, screening
+from dossier.plans import addresses, documents, feeds, jobs, profiling, quality, screening
 
 QUERIES = {
     "customer_accounts": documents.customer_accounts_at,
@@ -48,4 +48,14 @@ QUERIES = {
     "job_customer_model": jobs.job_customer_model_at,
     "chain_rerun": jobs.chain_rerun_at,
     "single_file_write": jobs.single_file_write_at,
+    "account_balance_asof": feeds.account_balance_asof_at,
+    "flag_changes": feeds.flag_changes_at,
+    "incremental_documents_refresh": feeds.incremental_documents_refresh_at,
+    "feed_dedup": feeds.feed_dedup_at,
+    "feed_validate_quarantine": feeds.feed_validate_quarantine_at,
+    "account_state_upsert": feeds.account_state_upsert_at,
+    "stream_customer_totals": feeds.stream_customer_totals_at,
+    "feed_window_counts": feeds.feed_window_counts_at,
+    "stream_address_screening": feeds.stream_address_screening_at,
+    "address_state_upsert": feeds.address_state_upsert_at,
 }

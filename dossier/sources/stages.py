@@ -69,7 +69,7 @@ def read_stage(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return df if schema is None else schemas.conform(df, schema)
 
 
-def _versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+def versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
     fs, p = _fs(spark, root)
     if not fs.exists(p):
         return []
@@ -90,7 +90,7 @@ def version_path(root: str, version: int) -> str:
 
 def latest_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
     """The newest complete snapshot under ``root`` as ``(version, path)``."""
-    for v, path in reversed(_versions(spark, root)):
+    for v, path in reversed(versions(spark, root)):
         if is_complete(spark, path):
             return v, path
     return None
@@ -109,3 +109,33 @@ def read_latest(spark: SparkSession, root: str, schema: T.StructType | None = No
     if found is None:
         raise IncompleteStage(f"no committed snapshot under {root}")
     return read_stage(spark, found[1], schema)
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
+def batch_path(root: str, batch_id: int) -> str:
+    return f"{root.rstrip('/')}/batch={batch_id:012d}"
+
+
+def write_batch(df: DataFrame, root: str, batch_id: int) -> str:
+    """Write one micro-batch's output; a replay of the batch overwrites it."""
+    path = batch_path(root, batch_id)
+    df.write.mode("overwrite").parquet(path)
+    return path
+
+
+def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """Union of the complete micro-batch outputs under ``root`` (empty when none)."""
+    fs, p = _fs(spark, root)
+    paths = []
+    if fs.exists(p):
+        for st in fs.listStatus(p):
+            name = st.getPath().getName()
+            if st.isDirectory() and name.startswith("batch=") and is_complete(spark, st.getPath().toString()):
+                paths.append(st.getPath().toString())
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return schemas.conform(spark.read.parquet(*sorted(paths)), schema)
