@@ -62,8 +62,11 @@ def parse_address_records(df: DataFrame, on_invalid: str = "fail") -> DataFrame:
 
 
 def widen_addresses(df: DataFrame) -> DataFrame:
-    """Bind raw address rows by name, adding the four parsed fields as NULL."""
-    return schemas.conform(df, schemas.ADDRESS, add_missing=True)
+    """Bind raw address rows by name, adding the four parsed fields as NULL.
+
+    The raw columns are required; only the parsed fields may be missing.
+    """
+    return schemas.conform(schemas.conform(df, schemas.ADDRESS_TEXT), schemas.ADDRESS, add_missing=True)
 
 
 def invalid_addresses(df: DataFrame, column: str = "address") -> DataFrame:

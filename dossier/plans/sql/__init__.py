@@ -15,3 +15,13 @@ def names() -> list[str]:
 
 def read(name: str) -> str:
     return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+
+
+def nested_names() -> list[str]:
+    """Queries with nested or array columns, whose SQL the tests compare value by value."""
+    folder = resources.files(__name__).joinpath("nested")
+    return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
+
+
+def read_nested(name: str) -> str:
+    return resources.files(__name__).joinpath("nested", f"{name}.sql").read_text(encoding="utf-8")

@@ -31,7 +31,7 @@ def canon(v):
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v.isoformat()
     if isinstance(v, dict):
-        return tuple((k, canon(x)) for k, x in v.items())
+        return tuple(canon(x) for x in v.values())
     if hasattr(v, "asDict"):
         return tuple(canon(x) for x in v)
     if isinstance(v, (list, tuple)):
