@@ -40,7 +40,10 @@ def read_csv(
     task per file). Declared non-text fields are cast from the text.
     """
     reader = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false")
-    reader = reader.option("enforceSchema", "false").option("emptyValue", "")
+    # An unquoted empty field is NULL and a quoted one ("") the empty string:
+    # the reader tells them apart only when its NULL marker is not "", so it
+    # gets a NUL character, which text fields do not hold.
+    reader = reader.option("enforceSchema", "false").option("nullValue", "\u0000").option("emptyValue", "")
     if multiline:
         reader = reader.option("multiLine", "true")
     return schemas.conform(reader.csv(path), schema)
