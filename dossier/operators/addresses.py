@@ -42,23 +42,36 @@ def require_valid(df: DataFrame, column: str = "address") -> None:
         raise InvalidRows(f"malformed address in row {bad}")
 
 
-def parse_addresses(df: DataFrame, column: str = "address", on_invalid: str = "fail") -> DataFrame:
+def parse_addresses(
+    df: DataFrame, column: str = "address", on_invalid: str = "fail", key: str = "customerId"
+) -> DataFrame:
     """Structure free-text addresses into ``number, road, city, country``.
 
-    Keeps every input column and row. ``on_invalid="fail"`` raises on the
-    first NULL or malformed address; ``"null"`` keeps such rows with all four
-    parsed fields NULL.
+    Keeps every input column and row. On a NULL or malformed address:
+
+    - ``"fail"`` checks every row now (one narrow scan of the address column)
+      and raises :class:`InvalidRows` before any output is computed;
+    - ``"raise"`` fails the query that consumes the rows, without a separate
+      scan: the ``key`` column (the join key, which every consumer reads)
+      raises on an invalid row, orphans and NULL keys included. A query that
+      ends up reading no address at all (Catalyst drops an unused outer
+      join) does not parse them and so does not fail;
+    - ``"null"`` keeps the row with all four parsed fields NULL.
     """
-    if on_invalid not in ("fail", "null"):
-        raise ValueError("on_invalid must be 'fail' or 'null'")
+    if on_invalid not in ("fail", "null", "raise"):
+        raise ValueError("on_invalid must be 'fail', 'raise' or 'null'")
     if on_invalid == "fail":
         require_valid(df, column)
-    return with_parsed_fields(df, column).drop("valid")
+    out = with_parsed_fields(df, column)
+    if on_invalid == "raise":
+        bad = F.raise_error(F.concat(F.lit("malformed address: "), F.coalesce(F.col(column), F.lit("NULL"))))
+        out = out.withColumn(key, F.when(F.col("valid"), F.col(key)).otherwise(bad))
+    return out.drop("valid")
 
 
 def parse_address_records(df: DataFrame, on_invalid: str = "fail") -> DataFrame:
     """Bind raw address rows to the parsed-address record and parse them."""
-    return parse_addresses(schemas.conform(df, schemas.ADDRESS_TEXT), "address", on_invalid)
+    return parse_addresses(schemas.conform(df, schemas.ADDRESS_TEXT), "address", on_invalid, "customerId")
 
 
 def widen_addresses(df: DataFrame) -> DataFrame:

@@ -118,8 +118,9 @@ def _addresses(spark: SparkSession, folder: str, on_invalid: str = "fail") -> Da
 
 
 def documents_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer documents over the tables of ``folder``; a malformed address fails the query."""
     customers, accounts = _inputs(spark, folder)
-    return customer_documents(customer_accounts(customers, accounts), _addresses(spark, folder))
+    return customer_documents(customer_accounts(customers, accounts), _addresses(spark, folder, "raise"))
 
 
 # ---------------------------------------------------------------- queries
@@ -174,7 +175,7 @@ def document_flat_at(spark: SparkSession, folder: str) -> DataFrame:
         "totalBalance",
         "averageBalance",
     )
-    return with_customer_flag(flat, _addresses(spark, folder)).select(
+    return with_customer_flag(flat, _addresses(spark, folder, "null")).select(
         *NAME_COLS, "accountIds", "numberAccounts", "totalBalance", "averageBalance", "linkToBVI"
     )
 
@@ -188,7 +189,7 @@ def preview_documents_at(spark: SparkSession, folder: str, rows: int = 1000) ->
 def flagged_exposure_at(spark: SparkSession, folder: str) -> DataFrame:
     """Documents flagged for the screened country, their accounts and total balance."""
     customers, accounts = _inputs(spark, folder)
-    stats = with_customer_flag(customer_account_stats(customers, accounts), _addresses(spark, folder))
+    stats = with_customer_flag(customer_account_stats(customers, accounts), _addresses(spark, folder, "null"))
     f = stats.where("linkToBVI")
     return f.agg(
         F.count(F.lit(1)).alias("flaggedDocuments"),

@@ -15,9 +15,20 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least as many partitions as the cluster has task slots.
+
+    A large table is read in many splits already and is returned unchanged.
+    A table stored as a few unsplittable files (one row group each) would be
+    parsed and pre-aggregated by a few tasks; it is spread round-robin first.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of ``folder`` as stored, with its own schema."""
-    return spark.read.parquet(table_path(folder, name))
+    return spread(spark.read.parquet(table_path(folder, name)))
 
 
 def customers(spark: SparkSession, folder: str) -> DataFrame:

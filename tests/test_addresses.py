@@ -79,3 +79,20 @@ def test_widen_binds_by_name_and_requires_columns(spark):
 def test_parsing_is_one_narrow_projection(spark):
     plan = parse_addresses(frame(spark, ["1, A, B, C"]), on_invalid="null")._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Python" not in plan
+
+
+@pytest.mark.parametrize("customer", ["C1", "C9", None])
+def test_documents_fail_on_any_malformed_address(spark, customer):
+    from dossier.plans.documents import customer_accounts, customer_documents
+
+    c = spark.createDataFrame([("C1", "Ada", "Ng")], "customerId string, forename string, surname string")
+    a = spark.createDataFrame([("C1", "A1", 5)], "customerId string, accountId string, balance bigint")
+    d = spark.createDataFrame([("D1", "C1", "1, A, B, C"), ("D2", customer, "12B, Elm St, Leeds, UK")],
+                              "addressId string, customerId string, address string")
+    docs = customer_documents(customer_accounts(c, a), parse_addresses(d, on_invalid="raise"))
+    from dossier.operators.screening import count_flagged, flag_any
+
+    with pytest.raises(Exception, match="malformed address"):
+        docs.collect()
+    with pytest.raises(Exception, match="malformed address"):
+        count_flagged(flag_any(docs)).collect()
