@@ -9,7 +9,8 @@ from dossier.functions.countries import country_key
 from dossier.functions.freetext import free_text_address
 from dossier.operators import addresses as ops
 from dossier.operators.graph import connected_components
-from dossier.sources import tables
+from dossier.session import scratch_path
+from dossier.sources import stages, tables
 
 
 def parse_addresses_at(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,9 +39,16 @@ def invalid_feed_addresses(feed: DataFrame) -> DataFrame:
     return ops.invalid_addresses(feed.select("feed_id", "addressId", "customerId", "address"))
 
 
+def quarantine_invalid_addresses(feed: DataFrame, path: str) -> str:
+    """Write the malformed address-change messages to the quarantine at ``path``."""
+    stages.write_stage(invalid_feed_addresses(feed), path)
+    return path
+
+
 def invalid_addresses_at(spark: SparkSession, folder: str) -> DataFrame:
-    """The quarantine of malformed address-change messages."""
-    return invalid_feed_addresses(tables.address_feed(spark, folder))
+    """Malformed address-change messages, written to a quarantine and read back from it."""
+    path = quarantine_invalid_addresses(tables.address_feed(spark, folder), scratch_path(spark, "address-quarantine"))
+    return stages.read_stage(spark, path)
 
 
 def address_shifted_fields_at(spark: SparkSession, folder: str) -> DataFrame:

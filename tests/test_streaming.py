@@ -89,3 +89,20 @@ def test_validation_quarantines_each_invalid_message_once(spark, folder, pieces,
     assert quarantine.count() == quarantine.select("feed_id").distinct().count()
     assert quarantine.count() + valid.count() == feed.count()
     assert quarantine.where(F.col("reason").isNull()).count() == 0
+
+
+def test_refresh_equals_recomputation_over_final_states(spark, data_dir):
+    from dossier.operators.addresses import parse_address_records
+    from dossier.plans.documents import customer_accounts, customer_documents
+
+    for sub in ("sf0.001", "odd"):
+        folder = os.path.join(data_dir, sub)
+        if not os.path.isdir(folder):
+            continue
+        got = feeds.incremental_documents_refresh_at(spark, folder).collect()
+        acc = feeds.final_account_state(typed_accounts(tables.accounts_text(spark, folder)),
+                                        tables.account_feed(spark, folder)).select("customerId", "accountId", "balance")
+        adr = feeds.final_address_state(tables.addresses_text(spark, folder), tables.address_feed(spark, folder))
+        want = customer_documents(customer_accounts(tables.customers(spark, folder), acc),
+                                  parse_address_records(adr, on_invalid="fail")).collect()
+        assert compare.same(got, want), compare.diff(got, want)
