@@ -25,9 +25,17 @@ from pyspark.sql import Column, DataFrame, functions as F
 COPIES = "__copies"
 
 
-def distinct_records(df: DataFrame, copies: str = COPIES) -> DataFrame:
-    """One row per distinct record, with the number of copies in ``copies``."""
-    return df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias(copies))
+def distinct_records(df: DataFrame, key: str | None = None, copies: str = COPIES) -> DataFrame:
+    """One row per distinct record, with the number of copies in ``copies``.
+
+    With ``key``, rows are hash-partitioned by that column first: grouping on
+    the whole record then needs no further shuffle, and a join on ``key``
+    reuses the partitioning, so the records cross the network once instead of
+    twice. (Repeated records are rare, so skipping the map-side combine costs
+    little.)
+    """
+    src = df.repartition(F.col(f"`{key}`")) if key else df
+    return src.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias(copies))
 
 
 def group_children(
@@ -72,7 +80,7 @@ def nest(
     measures = dict(measures or {})
     grouped = group_children(children, key, name, fields, measures)
     parent_cols = list(parents.columns)
-    base = parents.withColumn(COPIES, F.lit(1).cast("long")) if distinct_parents else distinct_records(parents)
+    base = parents.withColumn(COPIES, F.lit(1).cast("long")) if distinct_parents else distinct_records(parents, key)
     joined = base.join(grouped, on=key, how="left")
     elem = grouped.schema[name].dataType
     arr = F.coalesce(F.sort_array(F.col(name)), F.array().cast(elem))

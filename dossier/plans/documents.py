@@ -57,7 +57,7 @@ def per_customer_totals(accounts: DataFrame) -> DataFrame:
 
 def customer_account_stats(customers: DataFrame, accounts: DataFrame) -> DataFrame:
     """The statistics of :func:`customer_accounts` without building arrays."""
-    recs = distinct_records(schemas.conform(customers, schemas.CUSTOMER))
+    recs = distinct_records(schemas.conform(customers, schemas.CUSTOMER), KEY)
     j = recs.join(per_customer_totals(accounts), KEY, "left")
     k = F.col("__copies")
     out = j.select(

@@ -26,7 +26,7 @@ def orphan_addresses_at(spark: SparkSession, folder: str) -> DataFrame:
 
 def customers_without_children_at(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct customer records lacking accounts, addresses or both."""
-    recs = distinct_records(tables.customers(spark, folder)).drop("__copies")
+    recs = distinct_records(tables.customers(spark, folder), KEY).drop("__copies")
     recs = quality.key_presence(recs, tables.accounts_text(spark, folder), KEY, "noAccounts")
     recs = quality.key_presence(recs, tables.addresses_text(spark, folder), KEY, "noAddresses")
     return recs.where(F.col("noAccounts") | F.col("noAddresses"))
