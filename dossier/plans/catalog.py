@@ -19,6 +19,7 @@ QUERIES = {
     "top_customers_by_balance": documents.top_customers_by_balance_at,
     "watchlist_screening": screening.watchlist_screening_at,
     "watchlist_counts": screening.watchlist_counts_at,
+    "watchlist_exposure": screening.watchlist_exposure_at,
     "multi_country_customers": screening.multi_country_customers_at,
     "country_exposure": screening.country_exposure_at,
     "parse_addresses": addresses.parse_addresses_at,

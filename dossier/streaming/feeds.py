@@ -41,10 +41,11 @@ def _start(writer, root: str, available_now: bool, processing_time: str | None)
 
 
 def _snapshot_before(spark: SparkSession, root: str, batch_id: int) -> str:
-    versions = [(v, p) for v, p in stages.versions(spark, root) if v <= batch_id and stages.is_complete(spark, p)]
-    if not versions:
-        raise stages.IncompleteStage(f"no snapshot at or before {batch_id} under {root}")
-    return versions[-1][1]
+    """The newest complete snapshot numbered at most ``batch_id``."""
+    for v, path in reversed(stages.versions(spark, root)):
+        if v <= batch_id and stages.is_complete(spark, path):
+            return path
+    raise stages.IncompleteStage(f"no snapshot at or before {batch_id} under {root}")
 
 
 def _ensure_initial(spark: SparkSession, root: str, build) -> None:
