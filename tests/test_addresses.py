@@ -4,7 +4,8 @@ from pyspark.sql import functions as F
 from dossier.operators.addresses import InvalidRows, parse_addresses, shifted_fields, tokens, widen_addresses
 from dossier.schemas import SchemaMismatch
 
-# (address, expected (number, road, city, country) or None when invalid)
+# Made-up addresses for the test: (address, expected (number, road, city, country)
+# or None when invalid).
 CASES = [
     ("12, Elm St, Leeds, UK", (12, "Elm St", "Leeds", "UK")),
     ("+7, Elm St, Leeds, UK", (7, "Elm St", "Leeds", "UK")),

@@ -16,6 +16,7 @@ from dossier.plans.documents import (
     account_stats, customer_account_stats, customer_accounts, customer_documents, typed_accounts,
 )
 
+# Made-up customers, accounts and addresses for the test.
 CUSTOMERS = [("C1", "Ada", "Ng"), ("C2", "Bo", "Li"), ("C3", "Cy", "Oz"), ("C3", "Cy", "Oz"),
              ("C4", "Di", "Wu"), ("C4", "Dee", "Wu"), ("C5", None, "Yi"), (None, "Ed", "Xu")]
 ACCOUNTS = [("C2", "A2", "7"), ("C2", "A1", "-2"), ("C3", "A3", "10"), ("C4", "A4", "4"),

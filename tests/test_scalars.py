@@ -55,6 +55,7 @@ def test_country_key_folds_without_trimming(spark):
 
 
 def test_full_name_struct_and_split_are_inverse(spark):
+    # Made-up names for the test.
     df = spark.createDataFrame(
         [("Ada", "Ng"), ("Bo", "van der Berg"), ("Jean-Luc", "O'Neil"), ("", "Solo"), (None, None)],
         "forename string, surname string",
