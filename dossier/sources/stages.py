@@ -127,6 +127,20 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> str:
     return path
 
 
+def batches(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """Complete micro-batch outputs under ``root`` as ``(batch id, path)``, in order."""
+    fs, p = _fs(spark, root)
+    found = []
+    if fs.exists(p):
+        for st in fs.listStatus(p):
+            name = st.getPath().getName()
+            if st.isDirectory() and name.startswith("batch="):
+                path = st.getPath().toString()
+                if is_complete(spark, path):
+                    found.append((int(name[len("batch="):]), path))
+    return sorted(found)
+
+
 def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """Union of the complete micro-batch outputs under ``root`` (empty when none)."""
     fs, p = _fs(spark, root)

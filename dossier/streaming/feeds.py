@@ -7,12 +7,16 @@ folder under its output root, so a stopped job restarts where it left off.
 Outputs are exactly-once. Appends use Spark's file sink (its commit log lists
 the files of finished batches only) or, where one batch feeds several
 tables, ``foreachBatch`` writing each batch to a folder named by its batch id:
-a replayed batch overwrites its own folder. Tables that are merged into
-(account state, address state, per-customer totals, window counts) are
-published as numbered snapshots: batch ``b`` reads the newest snapshot not
-after ``b`` and publishes snapshot ``b + 1``, so a replay recomputes the same
-snapshot from the same input. Each merge rewrites only the rows whose keys the
-batch touches and copies the rest through a map-side anti join.
+a replayed batch overwrites its own folder.
+
+Tables that are merged into (account state, address state, per-customer
+totals) are kept as a :class:`ChangeLog`: a base snapshot plus one folder of
+changed rows per micro-batch. A batch reads the current rows of the keys it
+touches only, merges its messages into them and appends the result, so its
+writes grow with the batch, not with the table. Every ``compact_every``
+batches the log is folded into a new base snapshot. Because merges keep the
+latest message per key, replaying a batch after a stop recomputes exactly the
+same rows.
 """
 
 from __future__ import annotations
@@ -53,11 +57,81 @@ def _ensure_initial(spark: SparkSession, root: str, build) -> None:
         stages.publish_version(build(), root, 0)
 
 
-def _split_merge(prev: DataFrame, keys: DataFrame, key: str, merge) -> DataFrame:
-    """Rows of ``prev`` whose key is in ``keys`` go through ``merge``; the rest are copied."""
-    touched = prev.join(keys, key, "left_semi")
-    untouched = prev.join(keys, key, "left_anti")
-    return untouched.unionByName(merge(touched))
+BATCH = "__batch"
+
+
+@dataclass
+class ChangeLog:
+    """A keyed table stored as base snapshots plus per-batch changed rows.
+
+    ``root/base/version=v`` holds the whole table as of before batch ``v``;
+    ``root/changes/batch=b`` holds the rows of the keys that batch ``b``
+    changed, as they stand after it. The current row of a key is its row in
+    the newest change batch, else its base row.
+    """
+
+    root: str
+    key: str
+
+    @property
+    def base(self) -> str:
+        return f"{self.root.rstrip('/')}/base"
+
+    @property
+    def changes(self) -> str:
+        return f"{self.root.rstrip('/')}/changes"
+
+    def seed(self, spark: SparkSession, build) -> None:
+        _ensure_initial(spark, self.base, build)
+
+    def _base_before(self, spark: SparkSession, batch_id: int | None) -> tuple[int, str]:
+        for v, path in reversed(stages.versions(spark, self.base)):
+            if (batch_id is None or v <= batch_id) and stages.is_complete(spark, path):
+                return v, path
+        raise stages.IncompleteStage(f"no base snapshot under {self.base}")
+
+    def _log(self, spark: SparkSession, start: int, stop: int | None) -> list[tuple[int, str]]:
+        return [
+            (b, path) for b, path in stages.batches(spark, self.changes)
+            if b >= start and (stop is None or b < stop)
+        ]
+
+    def _latest(self, spark: SparkSession, batch_id: int | None, keys: DataFrame | None) -> DataFrame:
+        v, base_path = self._base_before(spark, batch_id)
+        rows = spark.read.parquet(base_path)
+        cols = rows.columns
+        if keys is not None:
+            rows = rows.join(keys, self.key, "left_semi")
+        log = self._log(spark, v, batch_id)
+        if not log:
+            return rows
+        parts = [rows.withColumn(BATCH, F.lit(-1).cast("long"))]
+        for b, path in log:
+            part = spark.read.parquet(path)
+            if keys is not None:
+                part = part.join(keys, self.key, "left_semi")
+            parts.append(part.select(*cols).withColumn(BATCH, F.lit(b).cast("long")))
+        u = parts[0]
+        for part in parts[1:]:
+            u = u.unionByName(part)
+        rest = [c for c in cols if c != self.key]
+        w = u.groupBy(self.key).agg(F.max(F.struct(F.col(BATCH), *[F.col(c) for c in rest])).alias("__w"))
+        return w.select(self.key, *[F.col(f"__w.{c}").alias(c) for c in rest])
+
+    def current(self, spark: SparkSession, keys: DataFrame, batch_id: int) -> DataFrame:
+        """The rows of ``keys`` as they stood before batch ``batch_id``."""
+        return self._latest(spark, batch_id, keys)
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        stages.write_batch(rows, self.changes, batch_id)
+
+    def compact(self, spark: SparkSession, batch_id: int) -> None:
+        """Fold the log up to ``batch_id`` into base snapshot ``batch_id + 1``."""
+        stages.publish_version(self._latest(spark, batch_id + 1, None), self.base, batch_id + 1)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The whole table as of the last finished batch."""
+        return self._latest(spark, None, None)
 
 
 # ------------------------------------------------------------------ dedup
@@ -135,55 +209,87 @@ def _totals_delta(old: DataFrame, new: DataFrame) -> DataFrame:
     o = old.where("present").select("customerId", F.lit(-1).cast("long").alias("n"), (-F.col("balance")).alias("b"))
     n = new.where("present").select("customerId", F.lit(1).cast("long").alias("n"), F.col("balance").alias("b"))
     u = o.unionByName(n).where(F.col("customerId").isNotNull())
-    return u.groupBy("customerId").agg(F.sum("n").alias("dn"), F.sum("b").alias("db"))
+    return u.groupBy("customerId").agg(F.sum("n").cast("long").alias("accounts"),
+                                       F.sum("b").cast("long").alias("totalBalance"))
+
+
+def _sum_totals(parts: list[DataFrame]) -> DataFrame:
+    u = parts[0]
+    for part in parts[1:]:
+        u = u.unionByName(part)
+    return u.groupBy("customerId").agg(
+        F.sum("accounts").cast("long").alias("accounts"), F.sum("totalBalance").cast("long").alias("totalBalance")
+    )
+
 
+@dataclass
+class TotalsLog:
+    """Per-customer totals as a base snapshot plus per-batch deltas (added up on read)."""
+
+    root: str
 
-def _apply_totals(prev: DataFrame, delta: DataFrame) -> DataFrame:
-    def merge(touched: DataFrame) -> DataFrame:
-        j = touched.join(delta, "customerId", "full_outer")
-        return j.select(
-            "customerId",
-            (F.coalesce(F.col("accounts"), F.lit(0)) + F.coalesce(F.col("dn"), F.lit(0))).cast("long").alias("accounts"),
-            (F.coalesce(F.col("totalBalance"), F.lit(0)) + F.coalesce(F.col("db"), F.lit(0))).cast("long").alias(
-                "totalBalance"
-            ),
-        ).where(F.col("accounts") > 0)
+    @property
+    def base(self) -> str:
+        return f"{self.root.rstrip('/')}/base"
 
-    return _split_merge(prev, delta.select("customerId"), "customerId", merge)
+    @property
+    def deltas(self) -> str:
+        return f"{self.root.rstrip('/')}/deltas"
+
+    def _sum(self, spark: SparkSession, stop: int | None) -> DataFrame:
+        v, path = (None, None)
+        for ver, p in reversed(stages.versions(spark, self.base)):
+            if (stop is None or ver <= stop) and stages.is_complete(spark, p):
+                v, path = ver, p
+                break
+        if path is None:
+            raise stages.IncompleteStage(f"no totals snapshot under {self.base}")
+        parts = [spark.read.parquet(path)]
+        parts += [spark.read.parquet(p) for b, p in stages.batches(spark, self.deltas)
+                  if b >= v and (stop is None or b < stop)]
+        return _sum_totals(parts).where(F.col("accounts") > 0)
+
+    def compact(self, spark: SparkSession, batch_id: int) -> None:
+        stages.publish_version(self._sum(spark, batch_id + 1), self.base, batch_id + 1)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self._sum(spark, None)
 
 
 def run_account_merge(
     spark: SparkSession, feed_path: str, initial_accounts: DataFrame, root: str,
     available_now: bool = True, max_files_per_trigger: int | None = None,
-    processing_time: str | None = None,
+    processing_time: str | None = None, compact_every: int = 20,
 ) -> StreamingQuery:
     """Merge the account feed into the stored account table and per-customer totals.
 
     ``initial_accounts`` holds typed ``(customerId, accountId, balance)`` rows;
-    it seeds snapshot 0 on the first start only. Invalid messages are written
-    to ``root/quarantine`` and otherwise ignored.
+    it seeds the base snapshot on the first start only. Each batch reads the
+    current rows of the accounts it touches, merges, appends them to the
+    account log and appends per-customer deltas to the totals log. Invalid
+    messages are written to ``root/quarantine`` and otherwise ignored.
     """
     p = FeedPaths(root)
-    _ensure_initial(spark, p.accounts, lambda: ch.initial_account_state(initial_accounts))
-    _ensure_initial(
-        spark, p.totals,
-        lambda: ch.customer_totals(ch.live_accounts(stages.read_latest(spark, p.accounts))),
-    )
+    accounts = ChangeLog(p.accounts, "accountId")
+    totals = TotalsLog(p.totals)
+    accounts.seed(spark, lambda: ch.initial_account_state(initial_accounts))
+    _ensure_initial(spark, totals.base, lambda: ch.customer_totals(ch.live_accounts(accounts.read(spark))))
     s = once_per_message(feed_stream(spark, feed_path, schemas.ACCOUNT_FEED, max_files_per_trigger))
 
     def each(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         stages.write_batch(ch.invalid_account_changes(batch), p.quarantine, batch_id)
         changes = ch.valid_account_changes(batch)
-        prev = spark.read.parquet(_snapshot_before(spark, p.accounts, batch_id))
         keys = changes.select("accountId").distinct()
-        old = prev.join(keys, "accountId", "left_semi")
+        old = accounts.current(spark, keys, batch_id).persist()
         merged = ch.merge_account_changes(old, changes).persist()
-        new = prev.join(keys, "accountId", "left_anti").unionByName(merged)
-        stages.publish_version(new, p.accounts, batch_id + 1)
-        totals = spark.read.parquet(_snapshot_before(spark, p.totals, batch_id))
-        stages.publish_version(_apply_totals(totals, _totals_delta(old, merged)), p.totals, batch_id + 1)
+        accounts.append(merged, batch_id)
+        stages.write_batch(_totals_delta(old, merged), totals.deltas, batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            accounts.compact(spark, batch_id)
+            totals.compact(spark, batch_id)
         merged.unpersist()
+        old.unpersist()
         batch.unpersist()
 
     return _start(s.writeStream.foreachBatch(each), root, available_now, processing_time)
@@ -191,11 +297,11 @@ def run_account_merge(
 
 def merged_accounts(spark: SparkSession, root: str) -> DataFrame:
     """The account table after the merge: ``accountId, customerId, balance, lastEventTime``."""
-    return ch.live_accounts(stages.read_latest(spark, FeedPaths(root).accounts))
+    return ch.live_accounts(ChangeLog(FeedPaths(root).accounts, "accountId").read(spark))
 
 
 def merged_totals(spark: SparkSession, root: str) -> DataFrame:
-    return stages.read_latest(spark, FeedPaths(root).totals, TOTALS)
+    return schemas.conform(TotalsLog(FeedPaths(root).totals).read(spark), TOTALS)
 
 
 # ---------------------------------------------------------- address merge
@@ -204,28 +310,29 @@ def merged_totals(spark: SparkSession, root: str) -> DataFrame:
 def run_address_merge(
     spark: SparkSession, feed_path: str, initial_addresses: DataFrame, root: str,
     available_now: bool = True, max_files_per_trigger: int | None = None,
-    processing_time: str | None = None,
+    processing_time: str | None = None, compact_every: int = 20,
 ) -> StreamingQuery:
     """Merge the address feed into the stored address table; quarantine malformed messages."""
     p = FeedPaths(root)
-    _ensure_initial(spark, p.addresses, lambda: ch.initial_address_state(initial_addresses))
+    addresses = ChangeLog(p.addresses, "addressId")
+    addresses.seed(spark, lambda: ch.initial_address_state(initial_addresses))
     s = once_per_message(feed_stream(spark, feed_path, schemas.ADDRESS_FEED, max_files_per_trigger))
 
     def each(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         stages.write_batch(ch.invalid_address_changes(batch), p.quarantine, batch_id)
         changes = ch.valid_address_changes(batch)
-        prev = spark.read.parquet(_snapshot_before(spark, p.addresses, batch_id))
-        new = _split_merge(prev, changes.select("addressId").distinct(), "addressId",
-                           lambda touched: ch.merge_address_changes(touched, changes))
-        stages.publish_version(new, p.addresses, batch_id + 1)
+        keys = changes.select("addressId").distinct()
+        addresses.append(ch.merge_address_changes(addresses.current(spark, keys, batch_id), changes), batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            addresses.compact(spark, batch_id)
         batch.unpersist()
 
     return _start(s.writeStream.foreachBatch(each), root, available_now, processing_time)
 
 
 def merged_addresses(spark: SparkSession, root: str) -> DataFrame:
-    return stages.read_latest(spark, FeedPaths(root).addresses).select("addressId", "customerId", "address")
+    return ChangeLog(FeedPaths(root).addresses, "addressId").read(spark).select("addressId", "customerId", "address")
 
 
 # ---------------------------------------------------------- window counts

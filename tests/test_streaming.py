@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from dossier.operators import changes as ch
 from dossier.plans import feeds
 from dossier.plans.documents import typed_accounts
-from dossier.sources import tables
+from dossier.sources import stages, tables
 from dossier.streaming import feeds as sf
 
 from tests import compare
@@ -106,3 +106,23 @@ def test_refresh_equals_recomputation_over_final_states(spark, data_dir):
         want = customer_documents(customer_accounts(tables.customers(spark, folder), acc),
                                   parse_address_records(adr, on_invalid="fail")).collect()
         assert compare.same(got, want), compare.diff(got, want)
+
+
+def test_merge_with_compaction_equals_one_pass(spark, folder, pieces, tmp_out):
+    initial = typed_accounts(tables.accounts_text(spark, folder))
+    q = sf.run_account_merge(spark, pieces, initial, tmp_out, max_files_per_trigger=1, compact_every=2)
+    q.awaitTermination()
+    assert q.exception() is None
+    bases = [v for v, _ in stages.versions(spark, f"{tmp_out}/accounts/base")]
+    assert bases == [0, 2, 4]
+    assert compare.same(sf.merged_accounts(spark, tmp_out).collect(), _batch_state(spark, folder).collect())
+    totals = ch.customer_totals(_batch_state(spark, folder))
+    assert compare.same(sf.merged_totals(spark, tmp_out).collect(), totals.collect())
+
+
+def test_address_merge_equals_one_pass(spark, folder, tmp_out):
+    q = sf.run_address_merge(spark, tables.table_path(folder, "address_feed"), tables.addresses_text(spark, folder),
+                             tmp_out)
+    q.awaitTermination()
+    want = feeds.final_address_state(tables.addresses_text(spark, folder), tables.address_feed(spark, folder))
+    assert compare.same(sf.merged_addresses(spark, tmp_out).collect(), want.collect())
