@@ -1,8 +1,10 @@
 """Streaming jobs over the change feeds.
 
-Every job reads its feed with :func:`feed_stream`, drops redelivered copies
-with a watermarked de-duplication, and keeps its progress in a checkpoint
-folder under its output root, so a stopped job restarts where it left off.
+Every job reads its feed with :func:`feed_stream` and keeps its progress in a
+checkpoint folder under its output root, so a stopped job restarts where it
+left off. Jobs that count or list messages drop redelivered copies with a
+watermarked de-duplication; the merges need none, since a copy of a message
+never changes the latest message of its key.
 
 Outputs are exactly-once. Appends use Spark's file sink (its commit log lists
 the files of finished batches only) or, where one batch feeds several
@@ -274,7 +276,9 @@ def run_account_merge(
     totals = TotalsLog(p.totals)
     accounts.seed(spark, lambda: ch.initial_account_state(initial_accounts))
     _ensure_initial(spark, totals.base, lambda: ch.customer_totals(ch.live_accounts(accounts.read(spark))))
-    s = once_per_message(feed_stream(spark, feed_path, schemas.ACCOUNT_FEED, max_files_per_trigger))
+    # No de-duplication state: merging keeps the latest message per account,
+    # so a redelivered copy changes nothing, however late it comes.
+    s = feed_stream(spark, feed_path, schemas.ACCOUNT_FEED, max_files_per_trigger)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -316,7 +320,7 @@ def run_address_merge(
     p = FeedPaths(root)
     addresses = ChangeLog(p.addresses, "addressId")
     addresses.seed(spark, lambda: ch.initial_address_state(initial_addresses))
-    s = once_per_message(feed_stream(spark, feed_path, schemas.ADDRESS_FEED, max_files_per_trigger))
+    s = feed_stream(spark, feed_path, schemas.ADDRESS_FEED, max_files_per_trigger)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
