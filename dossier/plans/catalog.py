@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dossier.plans import addresses, documents, feeds, jobs, profiling, quality, screening
+from dossier.plans import addresses, documents, feeds, jobs, profiling, quality, records, screening
 
 QUERIES = {
     "customer_accounts": documents.customer_accounts_at,
@@ -59,4 +59,14 @@ QUERIES = {
     "feed_window_counts": feeds.feed_window_counts_at,
     "stream_address_screening": feeds.stream_address_screening_at,
     "address_state_upsert": feeds.address_state_upsert_at,
+    "typed_accounts": records.typed_accounts_at,
+    "record_statistics": records.record_statistics_at,
+    "customer_records": records.customer_records_at,
+    "parent_records": records.parent_records_at,
+    "accounts_by_customer": records.accounts_by_customer_at,
+    "addresses_by_customer": records.addresses_by_customer_at,
+    "address_country_matches": records.address_country_matches_at,
+    "account_address_pairs": records.account_address_pairs_at,
+    "flagged_documents": records.flagged_documents_at,
+    "customer_model": records.customer_model_at,
 }
