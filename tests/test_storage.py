@@ -110,3 +110,24 @@ def test_customer_model_keeps_rows(spark, data_dir):
     assert out.count() == raw.count()
     assert out.where(F.col("fullname").isNull()).count() == 0
     assert out.where(~F.col("fullname.firstName").eqNullSafe(F.col("forename"))).count() == 0
+
+
+def test_chain_from_csv_equals_chain_from_parquet(spark, data_dir, tmp_out):
+    folder = os.path.join(data_dir, "odd")
+    if not os.path.isdir(folder):
+        folder = os.path.join(data_dir, "sf0.001")
+    paths = {}
+    for name, cols in [("customer_data", ["surname", "customerId", "forename"]),
+                       ("account_data", ["balance", "customerId", "accountId"]),
+                       ("address_data", ["address", "customerId", "addressId"])]:
+        paths[name] = os.path.join(tmp_out, f"{name}_csv")
+        write_csv(spark.read.parquet(f"{folder}/{name}.parquet").select(*cols).repartition(2), paths[name])
+    csv_root, pq_root = os.path.join(tmp_out, "csv_chain"), os.path.join(tmp_out, "pq_chain")
+    n_csv = jobs.run_chain(spark, paths["customer_data"], paths["account_data"], paths["address_data"],
+                           csv_root, fmt="csv").first()[0]
+    n_pq = jobs.run_chain(spark, *[f"{folder}/{t}.parquet" for t in ("customer_data", "account_data", "address_data")],
+                          pq_root).first()[0]
+    assert n_csv == n_pq
+    a = spark.read.parquet(jobs.chain_paths(csv_root).documents).collect()
+    b = spark.read.parquet(jobs.chain_paths(pq_root).documents).collect()
+    assert compare.same(a, b)
