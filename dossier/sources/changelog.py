@@ -1,0 +1,101 @@
+"""Keyed tables stored as a base snapshot plus per-batch changed rows.
+
+``root/base/version=v`` holds the whole table as of before batch ``v``;
+``root/changes/batch=b`` holds, for every key batch ``b`` changed, that key's
+rows as they stand after it. A key's current rows are those of the newest
+batch that holds the key, else its base rows. Appending a batch writes only
+what changed, and the batch becomes visible to readers at once when its
+commit marker lands; ``compact`` folds the log into a new base snapshot.
+Writing a batch or a base version again replaces it, so replays are safe.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from dossier.sources import stages
+
+BATCH = "__batch"
+
+
+def ensure_base(spark: SparkSession, root: str, build) -> None:
+    """Publish ``build()`` as snapshot 0 under ``root`` unless a snapshot exists."""
+    if stages.latest_version(spark, root) is None:
+        stages.publish_version(build(), root, 0)
+
+
+@dataclass
+class ChangeLog:
+    """A table keyed by ``key`` (one row per key when ``unique``, else a group of rows)."""
+
+    root: str
+    key: str
+    unique: bool = True
+
+    @property
+    def base(self) -> str:
+        return f"{self.root.rstrip('/')}/base"
+
+    @property
+    def changes(self) -> str:
+        return f"{self.root.rstrip('/')}/changes"
+
+    def seed(self, spark: SparkSession, build) -> None:
+        ensure_base(spark, self.base, build)
+
+    def _base_before(self, spark: SparkSession, batch_id: int | None) -> tuple[int, str]:
+        for v, path in reversed(stages.versions(spark, self.base)):
+            if (batch_id is None or v <= batch_id) and stages.is_complete(spark, path):
+                return v, path
+        raise stages.IncompleteStage(f"no base snapshot under {self.base}")
+
+    def next_batch(self, spark: SparkSession) -> int:
+        """The id after every batch and base version written so far."""
+        ids = [b + 1 for b, _ in stages.batches(spark, self.changes)]
+        ids += [v for v, _ in stages.versions(spark, self.base)]
+        return max(ids, default=0)
+
+    def _latest(self, spark: SparkSession, batch_id: int | None, keys: DataFrame | None) -> DataFrame:
+        v, base_path = self._base_before(spark, batch_id)
+        rows = spark.read.parquet(base_path)
+        cols = rows.columns
+        if keys is not None:
+            rows = rows.join(keys, self.key, "left_semi")
+        log = [(b, p) for b, p in stages.batches(spark, self.changes) if b >= v and (batch_id is None or b < batch_id)]
+        if not log:
+            return rows
+        parts = []
+        for b, path in log:
+            part = spark.read.parquet(path).select(*cols)
+            if keys is not None:
+                part = part.join(keys, self.key, "left_semi")
+            parts.append(part.withColumn(BATCH, F.lit(b).cast("long")))
+        logged = parts[0]
+        for part in parts[1:]:
+            logged = logged.unionByName(part)
+        if self.unique:
+            both = rows.withColumn(BATCH, F.lit(-1).cast("long")).unionByName(logged)
+            rest = [c for c in cols if c != self.key]
+            w = both.groupBy(self.key).agg(F.max(F.struct(F.col(BATCH), *[F.col(c) for c in rest])).alias("__w"))
+            return w.select(self.key, *[F.col(f"__w.{c}").alias(c) for c in rest])
+        newest = logged.groupBy(self.key).agg(F.max(BATCH).alias("__newest"))
+        fresh = logged.join(newest, self.key).where(F.col(BATCH) == F.col("__newest")).select(*cols)
+        return rows.join(newest.select(self.key), self.key, "left_anti").unionByName(fresh)
+
+    def current(self, spark: SparkSession, keys: DataFrame, batch_id: int) -> DataFrame:
+        """The rows of ``keys`` as they stood before batch ``batch_id``."""
+        return self._latest(spark, batch_id, keys)
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows of the keys batch ``batch_id`` changed (all rows of each such key)."""
+        stages.write_batch(rows, self.changes, batch_id)
+
+    def compact(self, spark: SparkSession, batch_id: int) -> None:
+        """Fold the log up to ``batch_id`` into base snapshot ``batch_id + 1``."""
+        stages.publish_version(self._latest(spark, batch_id + 1, None), self.base, batch_id + 1)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The whole table as of the last finished batch."""
+        return self._latest(spark, None, None)

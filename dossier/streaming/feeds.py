@@ -32,6 +32,7 @@ from dossier import schemas
 from dossier.operators import changes as ch
 from dossier.operators.screening import watchlist_hits
 from dossier.sources import stages
+from dossier.sources.changelog import ChangeLog, ensure_base
 from dossier.streaming.sources import feed_stream, once_per_message
 
 CHECKPOINT = "_checkpoint"
@@ -54,88 +55,6 @@ def _snapshot_before(spark: SparkSession, root: str, batch_id: int) -> str:
     raise stages.IncompleteStage(f"no snapshot at or before {batch_id} under {root}")
 
 
-def _ensure_initial(spark: SparkSession, root: str, build) -> None:
-    if stages.latest_version(spark, root) is None:
-        stages.publish_version(build(), root, 0)
-
-
-BATCH = "__batch"
-
-
-@dataclass
-class ChangeLog:
-    """A keyed table stored as base snapshots plus per-batch changed rows.
-
-    ``root/base/version=v`` holds the whole table as of before batch ``v``;
-    ``root/changes/batch=b`` holds the rows of the keys that batch ``b``
-    changed, as they stand after it. The current row of a key is its row in
-    the newest change batch, else its base row.
-    """
-
-    root: str
-    key: str
-
-    @property
-    def base(self) -> str:
-        return f"{self.root.rstrip('/')}/base"
-
-    @property
-    def changes(self) -> str:
-        return f"{self.root.rstrip('/')}/changes"
-
-    def seed(self, spark: SparkSession, build) -> None:
-        _ensure_initial(spark, self.base, build)
-
-    def _base_before(self, spark: SparkSession, batch_id: int | None) -> tuple[int, str]:
-        for v, path in reversed(stages.versions(spark, self.base)):
-            if (batch_id is None or v <= batch_id) and stages.is_complete(spark, path):
-                return v, path
-        raise stages.IncompleteStage(f"no base snapshot under {self.base}")
-
-    def _log(self, spark: SparkSession, start: int, stop: int | None) -> list[tuple[int, str]]:
-        return [
-            (b, path) for b, path in stages.batches(spark, self.changes)
-            if b >= start and (stop is None or b < stop)
-        ]
-
-    def _latest(self, spark: SparkSession, batch_id: int | None, keys: DataFrame | None) -> DataFrame:
-        v, base_path = self._base_before(spark, batch_id)
-        rows = spark.read.parquet(base_path)
-        cols = rows.columns
-        if keys is not None:
-            rows = rows.join(keys, self.key, "left_semi")
-        log = self._log(spark, v, batch_id)
-        if not log:
-            return rows
-        parts = [rows.withColumn(BATCH, F.lit(-1).cast("long"))]
-        for b, path in log:
-            part = spark.read.parquet(path)
-            if keys is not None:
-                part = part.join(keys, self.key, "left_semi")
-            parts.append(part.select(*cols).withColumn(BATCH, F.lit(b).cast("long")))
-        u = parts[0]
-        for part in parts[1:]:
-            u = u.unionByName(part)
-        rest = [c for c in cols if c != self.key]
-        w = u.groupBy(self.key).agg(F.max(F.struct(F.col(BATCH), *[F.col(c) for c in rest])).alias("__w"))
-        return w.select(self.key, *[F.col(f"__w.{c}").alias(c) for c in rest])
-
-    def current(self, spark: SparkSession, keys: DataFrame, batch_id: int) -> DataFrame:
-        """The rows of ``keys`` as they stood before batch ``batch_id``."""
-        return self._latest(spark, batch_id, keys)
-
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        stages.write_batch(rows, self.changes, batch_id)
-
-    def compact(self, spark: SparkSession, batch_id: int) -> None:
-        """Fold the log up to ``batch_id`` into base snapshot ``batch_id + 1``."""
-        stages.publish_version(self._latest(spark, batch_id + 1, None), self.base, batch_id + 1)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The whole table as of the last finished batch."""
-        return self._latest(spark, None, None)
-
-
 # ------------------------------------------------------------------ dedup
 
 
@@ -275,7 +194,7 @@ def run_account_merge(
     accounts = ChangeLog(p.accounts, "accountId")
     totals = TotalsLog(p.totals)
     accounts.seed(spark, lambda: ch.initial_account_state(initial_accounts))
-    _ensure_initial(spark, totals.base, lambda: ch.customer_totals(ch.live_accounts(accounts.read(spark))))
+    ensure_base(spark, totals.base, lambda: ch.customer_totals(ch.live_accounts(accounts.read(spark))))
     # No de-duplication state: merging keeps the latest message per account,
     # so a redelivered copy changes nothing, however late it comes.
     s = feed_stream(spark, feed_path, schemas.ACCOUNT_FEED, max_files_per_trigger)
@@ -365,7 +284,7 @@ def run_window_counts(
     is appended once to ``root/closed``.
     """
     p = FeedPaths(root)
-    _ensure_initial(spark, p.windows, lambda: spark.createDataFrame([], WINDOWS))
+    ensure_base(spark, p.windows, lambda: spark.createDataFrame([], WINDOWS))
     s = once_per_message(feed_stream(spark, feed_path, schemas.ACCOUNT_FEED, max_files_per_trigger))
 
     def each(batch: DataFrame, batch_id: int) -> None:

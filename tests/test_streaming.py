@@ -126,3 +126,26 @@ def test_address_merge_equals_one_pass(spark, folder, tmp_out):
     q.awaitTermination()
     want = feeds.final_address_state(tables.addresses_text(spark, folder), tables.address_feed(spark, folder))
     assert compare.same(sf.merged_addresses(spark, tmp_out).collect(), want.collect())
+
+
+def test_refresh_writes_only_changed_customers(spark, tmp_out):
+    from dossier.operators.addresses import parse_address_records
+    from dossier.plans.documents import customer_accounts, customer_documents
+    from dossier.sources.changelog import ChangeLog
+
+    # Made-up customers, accounts and addresses for the test.
+    cust = spark.createDataFrame([("C1", "Ada", "Ng"), ("C2", "Bo", "Li"), ("C3", "Cy", "Oz")],
+                                 "customerId string, forename string, surname string")
+    acc0 = spark.createDataFrame([("C1", "A1", 5), ("C2", "A2", 7), ("C3", "A3", 9)],
+                                 "customerId string, accountId string, balance bigint")
+    acc1 = spark.createDataFrame([("C1", "A1", 5), ("C3", "A2", 7), ("C3", "A3", 9)], acc0.schema)
+    adr = spark.createDataFrame([("D1", "C1", "1, A, B, C")], "addressId string, customerId string, address string")
+    log = ChangeLog(tmp_out, "customerId", unique=False)
+    docs0 = customer_documents(customer_accounts(cust, acc0), parse_address_records(adr))
+    log.seed(spark, lambda: docs0)
+    touched = spark.createDataFrame([("A2",)], "accountId string")
+    b = feeds.refresh_documents(spark, tmp_out, cust, acc0, acc1, touched, adr, adr, spark.createDataFrame([], "addressId string"))
+    written = sorted(r.customerId for r in spark.read.parquet(f"{tmp_out}/changes/batch={b:012d}").collect())
+    assert written == ["C2", "C3"]
+    want = customer_documents(customer_accounts(cust, acc1), parse_address_records(adr))
+    assert compare.same(log.read(spark).collect(), want.collect())
