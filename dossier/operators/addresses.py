@@ -29,10 +29,20 @@ def with_parsed_fields(df: DataFrame, column: str = "address") -> DataFrame:
     return df.select(*[F.col(f"`{c}`") for c in df.columns], *_parsed_cols(column))
 
 
+def first_offending(df: DataFrame, bad) -> dict | None:
+    """One row of ``df`` for which ``bad`` holds, or None.
+
+    One aggregation job over the whole table (each task keeps the first
+    offending row it meets), rather than a growing series of ``limit`` jobs.
+    """
+    row = df.where(bad).agg(F.first(F.struct(*[F.col(f"`{c}`") for c in df.columns]), ignorenulls=True).alias("r"))
+    found = row.first().r
+    return found.asDict() if found is not None else None
+
+
 def first_invalid(df: DataFrame, column: str = "address") -> dict | None:
     """An address row that does not parse (NULL included), or None."""
-    bad = df.where(~parsed_address(F.col(column))["valid"]).limit(1).collect()
-    return bad[0].asDict() if bad else None
+    return first_offending(df, ~parsed_address(F.col(column))["valid"])
 
 
 def require_valid(df: DataFrame, column: str = "address") -> None:

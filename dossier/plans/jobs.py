@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from dossier import schemas
 from dossier.functions.balances import parse_balance
 from dossier.functions.names import full_name_struct
-from dossier.operators.addresses import InvalidRows, parse_address_records
+from dossier.operators.addresses import InvalidRows, first_offending, parse_address_records
 from dossier.operators.screening import flag_any
 from dossier.plans.documents import customer_accounts, customer_documents, typed_accounts
 from dossier.session import scratch_path
@@ -43,9 +43,9 @@ def read_records(spark: SparkSession, path: str, schema, fmt: str = "parquet") -
 
 def require_valid_balances(accounts_text: DataFrame) -> None:
     """Raise :class:`InvalidRows` naming an account row whose balance is not an integer."""
-    bad = accounts_text.where(parse_balance("balance").isNull()).limit(1).collect()
-    if bad:
-        raise InvalidRows(f"invalid balance in account row {bad[0].asDict()}")
+    bad = first_offending(accounts_text, parse_balance("balance").isNull())
+    if bad is not None:
+        raise InvalidRows(f"invalid balance in account row {bad}")
 
 
 def customer_accounts_job(
