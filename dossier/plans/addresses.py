@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from dossier import schemas
 from dossier.functions.countries import country_key
 from dossier.functions.freetext import free_text_address
 from dossier.operators import addresses as ops

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from dossier.operators.addresses import InvalidRows, parse_addresses, shifted_fields, tokens, widen_addresses
 from dossier.schemas import SchemaMismatch

@@ -6,7 +6,6 @@ addresses on one customer and a near-miss country.
 """
 
 import pytest
-from pyspark.sql import functions as F
 
 from dossier.operators.addresses import parse_addresses
 from dossier.operators.nesting import pair

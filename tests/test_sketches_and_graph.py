@@ -1,7 +1,6 @@
 import os
 import random
 
-from pyspark.sql import functions as F
 
 from dossier.operators.graph import connected_components
 from dossier.operators.sketches import heavy_hitters
