@@ -140,3 +140,13 @@ def child_statistics(
         t.cast("long").alias(total),
         F.when(n > 0, t.cast("double") / n.cast("double")).otherwise(F.lit(0.0)).alias(average),
     )
+
+
+def embed(df: DataFrame, name: str, fields: Mapping[str, str]) -> DataFrame:
+    """Append struct column ``name`` built from flat columns, keeping them.
+
+    ``fields`` maps each struct field to its source column, in order, e.g.
+    ``{"firstName": "forename", "surname": "surname"}``. The struct itself is
+    never NULL; a field is NULL when its column is.
+    """
+    return df.withColumn(name, F.struct(*[F.col(f"`{src}`").alias(dst) for dst, src in fields.items()]))

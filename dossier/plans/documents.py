@@ -18,6 +18,7 @@ from dossier.functions.countries import country_matches
 from dossier.operators.addresses import parse_address_records
 from dossier.operators.nesting import child_statistics, distinct_records, nest, pair
 from dossier.operators.screening import flag_any, matching_ids
+from dossier.operators.views import preview
 from dossier.sources import tables
 
 KEY = "customerId"
@@ -182,8 +183,7 @@ def document_flat_at(spark: SparkSession, folder: str) -> DataFrame:
 
 def preview_documents_at(spark: SparkSession, folder: str, rows: int = 1000) -> DataFrame:
     """The first ``rows`` scored documents by customerId, forename, surname (NULLs first)."""
-    docs = flag_any(documents_of(spark, folder))
-    return docs.orderBy(*[F.col(c).asc_nulls_first() for c in NAME_COLS]).limit(rows)
+    return preview(flag_any(documents_of(spark, folder)), rows, NAME_COLS)
 
 
 def flagged_exposure_at(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,9 +23,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from dossier import schemas
 from dossier.functions.balances import parse_balance
-from dossier.functions.names import full_name_struct
 from dossier.operators.addresses import InvalidRows, first_offending, parse_address_records
+from dossier.operators.nesting import embed
 from dossier.operators.screening import flag_any
+from dossier.operators.views import preview, show_preview
 from dossier.plans.documents import customer_accounts, customer_documents, typed_accounts
 from dossier.session import scratch_path
 from dossier.sources import stages, tables
@@ -98,17 +99,17 @@ def scoring_job(
     docs = stages.read_stage(spark, documents_path, schemas.CUSTOMER_DOCUMENT)
     scored = flag_any(docs)
     small = (F.size("accounts") + F.size("address")) <= F.lit(preview_max_children)
-    preview = scored.where(small).limit(preview_rows)
+    shown = preview(scored.where(small), preview_rows)
     if show:
-        preview.show(preview_rows, truncate=False)
+        show_preview(shown, preview_rows)
     flagged = scored.where("linkToBVI").agg(F.count(F.lit(1)).alias("customersLinkedToBVI"))
-    return ScoringResult(scored, preview, flagged)
+    return ScoringResult(scored, shown, flagged)
 
 
 def customer_model(customers: DataFrame) -> DataFrame:
     """Customer records with the ``fullname`` struct appended; rows kept as they are."""
     c = schemas.conform(customers, schemas.CUSTOMER)
-    return c.select(*c.columns, full_name_struct().alias("fullname"))
+    return embed(c, "fullname", {"firstName": "forename", "surname": "surname"})
 
 
 def customer_model_job(
@@ -118,7 +119,7 @@ def customer_model_job(
     """Add ``fullname`` to customer records, show a preview and store them."""
     model = customer_model(read_records(spark, customer_path, schemas.CUSTOMER, fmt))
     if show:
-        model.show(preview_rows, truncate=False)
+        show_preview(model, preview_rows)
     stages.write_stage(model, output_path)
     return output_path
 
