@@ -17,7 +17,7 @@ from dossier.functions.balances import parse_balance
 from dossier.functions.countries import country_matches
 from dossier.operators.addresses import parse_address_records
 from dossier.operators.nesting import child_statistics, distinct_records, nest, pair
-from dossier.operators.screening import flag_any, matching_ids
+from dossier.operators.screening import flag_any
 from dossier.operators.views import preview
 from dossier.sources import tables
 
@@ -153,16 +153,34 @@ def screen_country_at(spark: SparkSession, folder: str) -> DataFrame:
     return flag_any(documents_of(spark, folder))
 
 
+def _screened_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    a = _addresses(spark, folder, "raise")
+    return a.where(country_matches(F.col("country"), "British Virgin Islands") & F.col(KEY).isNotNull())
+
+
 def flagged_customers_at(spark: SparkSession, folder: str) -> DataFrame:
-    """Flagged documents with the ids of the addresses that caused the flag."""
-    docs = flag_any(documents_of(spark, folder)).where("linkToBVI")
-    return matching_ids(docs).select(*NAME_COLS, "matchingAddressIds")
+    """Flagged documents with the ids of the addresses that caused the flag.
+
+    Only matching addresses are gathered (per customer id, in the order of the
+    document's address array, which sorts by address id first) and joined to
+    the distinct customer records; no full document is built.
+    """
+    ids = _screened_addresses(spark, folder).groupBy(KEY).agg(
+        F.sort_array(F.collect_list(F.struct(*ADDRESS_FIELDS))).alias("__m")
+    )
+    recs = distinct_records(tables.customers(spark, folder), KEY)
+    return recs.join(ids, KEY).select(*NAME_COLS, F.col("__m.addressId").alias("matchingAddressIds"))
 
 
 def flagged_count_at(spark: SparkSession, folder: str) -> DataFrame:
-    """Number of flagged documents (documents, not addresses or ids)."""
-    docs = flag_any(documents_of(spark, folder))
-    return docs.where("linkToBVI").agg(F.count(F.lit(1)).alias("flagged"))
+    """Number of flagged documents (documents, not addresses or ids).
+
+    Counted as distinct customer records whose id has a screened address,
+    which is what the document flag tests, without building the documents.
+    """
+    ids = _screened_addresses(spark, folder).select(KEY).distinct()
+    recs = distinct_records(tables.customers(spark, folder), KEY)
+    return recs.join(ids, KEY).agg(F.count(F.lit(1)).alias("flagged"))
 
 
 def document_flat_at(spark: SparkSession, folder: str) -> DataFrame:
