@@ -200,8 +200,22 @@ def document_flat_at(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def preview_documents_at(spark: SparkSession, folder: str, rows: int = 1000) -> DataFrame:
-    """The first ``rows`` scored documents by customerId, forename, surname (NULLs first)."""
-    return preview(flag_any(documents_of(spark, folder)), rows, NAME_COLS)
+    """The first ``rows`` scored documents by customerId, forename, surname (NULLs first).
+
+    The records come first: a top-``rows`` over the distinct customer records
+    picks them, and only their documents are built. The chosen records are
+    broadcast, which is safe because there are at most ``rows`` of them; the
+    account and address tables are filtered map-side to the chosen ids.
+    """
+    customers = tables.customers(spark, folder)
+    chosen = preview(customers.distinct(), rows, NAME_COLS)
+    on = [customers[c].eqNullSafe(chosen[c]) for c in NAME_COLS]
+    picked = customers.join(F.broadcast(chosen), on, "left_semi")
+    ids = F.broadcast(chosen.select(KEY).where(F.col(KEY).isNotNull()))
+    accounts = typed_accounts(tables.accounts_text(spark, folder)).join(ids, KEY, "left_semi")
+    addresses = _addresses(spark, folder, "raise").join(ids, KEY, "left_semi")
+    docs = customer_documents(customer_accounts(picked, accounts), addresses)
+    return preview(flag_any(docs), rows, NAME_COLS)
 
 
 def flagged_exposure_at(spark: SparkSession, folder: str) -> DataFrame:
