@@ -37,3 +37,20 @@ def test_flagged_count_over_stored_documents_reads_only_country(spark, data_dir,
 def test_statistics_queries_build_no_arrays(spark, data_dir):
     df = catalog.QUERIES["account_stats"](spark, os.path.join(data_dir, "sf0.001"))
     assert "collect_list" not in plan_of(df)
+
+
+def test_customer_rows_cross_the_network_once(spark, data_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(catalog.QUERIES["customer_documents"](spark, os.path.join(data_dir, "sf0.001")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    exchanges = [line for line in plan.split("\n") if "Exchange hashpartitioning" in line]
+    customer_side = [line for line in exchanges if "forename" in line]
+    assert customer_side == [], customer_side
+
+
+@pytest.mark.parametrize("name", ["flagged_count", "account_stats", "flagged_exposure", "country_exposure"])
+def test_fact_queries_build_no_documents(spark, data_dir, name):
+    plan = plan_of(catalog.QUERIES[name](spark, os.path.join(data_dir, "sf0.001")))
+    assert "collect_list" not in plan, name
