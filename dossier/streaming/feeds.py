@@ -58,17 +58,64 @@ def _snapshot_before(spark: SparkSession, root: str, batch_id: int) -> str:
 # ------------------------------------------------------------------ dedup
 
 
-@dataclass
+@dataclass(frozen=True)
 class FeedPaths:
+    """The folders a streaming job writes under its root."""
+
     root: str
 
-    def __post_init__(self):
-        self.root = self.root.rstrip("/")
+    def _sub(self, name: str) -> str:
+        return f"{self.root.rstrip('/')}/{name}"
+
+    @property
+    def messages(self) -> str:
+        """De-duplicated messages (file sink)."""
+        return self._sub("messages")
+
+    @property
+    def valid(self) -> str:
+        """Valid messages, one folder per batch."""
+        return self._sub("valid")
 
-    def __getattr__(self, name):  # messages, valid, quarantine, accounts, totals, ...
-        if name.startswith("__"):
-            raise AttributeError(name)
-        return f"{self.root}/{name}"
+    @property
+    def quarantine(self) -> str:
+        """Rejected messages with a reason, one folder per batch."""
+        return self._sub("quarantine")
+
+    @property
+    def accounts(self) -> str:
+        """The merged account table (change log)."""
+        return self._sub("accounts")
+
+    @property
+    def totals(self) -> str:
+        """Per-customer totals (base plus deltas)."""
+        return self._sub("totals")
+
+    @property
+    def addresses(self) -> str:
+        """The merged address table (change log)."""
+        return self._sub("addresses")
+
+    @property
+    def windows(self) -> str:
+        """Running window counts (snapshots)."""
+        return self._sub("windows")
+
+    @property
+    def late(self) -> str:
+        """Late messages per window, one folder per batch."""
+        return self._sub("late")
+
+    @property
+    def closed(self) -> str:
+        """Windows appended once they close, one folder per batch."""
+        return self._sub("closed")
+
+    @property
+    def alerts(self) -> str:
+        """Watchlist alerts, one folder per batch."""
+        return self._sub("alerts")
 
 
 def run_feed_dedup(
