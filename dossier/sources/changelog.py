@@ -7,6 +7,11 @@ batch that holds the key, else its base rows. Appending a batch writes only
 what changed, and the batch becomes visible to readers at once when its
 commit marker lands; ``compact`` folds the log into a new base snapshot.
 Writing a batch or a base version again replaces it, so replays are safe.
+
+With ``buckets``, every snapshot and batch is partitioned by a hash bucket of
+the key. Looking up the current rows of a batch's keys then reads only the
+buckets those keys fall in (a list of at most ``buckets`` ids), so a small
+micro-batch does not scan the whole table.
 """
 
 from __future__ import annotations
@@ -18,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from dossier.sources import stages
 
 BATCH = "__batch"
+BUCKET = "__bucket"
 
 
 def ensure_base(spark: SparkSession, root: str, build) -> None:
@@ -33,6 +39,7 @@ class ChangeLog:
     root: str
     key: str
     unique: bool = True
+    buckets: int | None = None
 
     @property
     def base(self) -> str:
@@ -42,8 +49,26 @@ class ChangeLog:
     def changes(self) -> str:
         return f"{self.root.rstrip('/')}/changes"
 
+    def _bucket(self, key_col):
+        return F.pmod(F.xxhash64(key_col), F.lit(self.buckets)).cast("int")
+
+    def _tagged(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(BUCKET, self._bucket(F.col(self.key))) if self.buckets else rows
+
+    def _part(self) -> str | None:
+        return BUCKET if self.buckets else None
+
+    def _read(self, spark: SparkSession, path: str, wanted: list[int] | None) -> DataFrame:
+        df = spark.read.parquet(path)
+        if BUCKET in df.columns:
+            if wanted is not None:
+                df = df.where(F.col(BUCKET).isin(wanted))
+            df = df.drop(BUCKET)
+        return df
+
     def seed(self, spark: SparkSession, build) -> None:
-        ensure_base(spark, self.base, build)
+        if stages.latest_version(spark, self.base) is None:
+            stages.publish_version(self._tagged(build()), self.base, 0, self._part())
 
     def _base_before(self, spark: SparkSession, batch_id: int | None) -> tuple[int, str]:
         for v, path in reversed(stages.versions(spark, self.base)):
@@ -59,7 +84,10 @@ class ChangeLog:
 
     def _latest(self, spark: SparkSession, batch_id: int | None, keys: DataFrame | None) -> DataFrame:
         v, base_path = self._base_before(spark, batch_id)
-        rows = spark.read.parquet(base_path)
+        wanted = None
+        if keys is not None and self.buckets:
+            wanted = sorted(r[0] for r in keys.select(self._bucket(F.col(self.key))).distinct().collect())
+        rows = self._read(spark, base_path, wanted)
         cols = rows.columns
         if keys is not None:
             rows = rows.join(keys, self.key, "left_semi")
@@ -68,7 +96,7 @@ class ChangeLog:
             return rows
         parts = []
         for b, path in log:
-            part = spark.read.parquet(path).select(*cols)
+            part = self._read(spark, path, wanted).select(*cols)
             if keys is not None:
                 part = part.join(keys, self.key, "left_semi")
             parts.append(part.withColumn(BATCH, F.lit(b).cast("long")))
@@ -90,11 +118,12 @@ class ChangeLog:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of the keys batch ``batch_id`` changed (all rows of each such key)."""
-        stages.write_batch(rows, self.changes, batch_id)
+        stages.write_batch(self._tagged(rows), self.changes, batch_id, self._part())
 
     def compact(self, spark: SparkSession, batch_id: int) -> None:
         """Fold the log up to ``batch_id`` into base snapshot ``batch_id + 1``."""
-        stages.publish_version(self._latest(spark, batch_id + 1, None), self.base, batch_id + 1)
+        stages.publish_version(self._tagged(self._latest(spark, batch_id + 1, None)), self.base, batch_id + 1,
+                               self._part())
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The whole table as of the last finished batch."""

@@ -227,7 +227,7 @@ class TotalsLog:
 def run_account_merge(
     spark: SparkSession, feed_path: str, initial_accounts: DataFrame, root: str,
     available_now: bool = True, max_files_per_trigger: int | None = None,
-    processing_time: str | None = None, compact_every: int = 20,
+    processing_time: str | None = None, compact_every: int = 20, buckets: int = 64,
 ) -> StreamingQuery:
     """Merge the account feed into the stored account table and per-customer totals.
 
@@ -238,7 +238,7 @@ def run_account_merge(
     messages are written to ``root/quarantine`` and otherwise ignored.
     """
     p = FeedPaths(root)
-    accounts = ChangeLog(p.accounts, "accountId")
+    accounts = ChangeLog(p.accounts, "accountId", buckets=buckets)
     totals = TotalsLog(p.totals)
     accounts.seed(spark, lambda: ch.initial_account_state(initial_accounts))
     ensure_base(spark, totals.base, lambda: ch.customer_totals(ch.live_accounts(accounts.read(spark))))
@@ -280,11 +280,11 @@ def merged_totals(spark: SparkSession, root: str) -> DataFrame:
 def run_address_merge(
     spark: SparkSession, feed_path: str, initial_addresses: DataFrame, root: str,
     available_now: bool = True, max_files_per_trigger: int | None = None,
-    processing_time: str | None = None, compact_every: int = 20,
+    processing_time: str | None = None, compact_every: int = 20, buckets: int = 64,
 ) -> StreamingQuery:
     """Merge the address feed into the stored address table; quarantine malformed messages."""
     p = FeedPaths(root)
-    addresses = ChangeLog(p.addresses, "addressId")
+    addresses = ChangeLog(p.addresses, "addressId", buckets=buckets)
     addresses.seed(spark, lambda: ch.initial_address_state(initial_addresses))
     s = feed_stream(spark, feed_path, schemas.ADDRESS_FEED, max_files_per_trigger)
 
@@ -302,7 +302,9 @@ def run_address_merge(
 
 
 def merged_addresses(spark: SparkSession, root: str) -> DataFrame:
-    return ChangeLog(FeedPaths(root).addresses, "addressId").read(spark).select("addressId", "customerId", "address")
+    return ChangeLog(FeedPaths(root).addresses, "addressId").read(spark).select(
+        "addressId", "customerId", "address"
+    )
 
 
 # ---------------------------------------------------------- window counts

@@ -149,3 +149,21 @@ def test_refresh_writes_only_changed_customers(spark, tmp_out):
     assert written == ["C2", "C3"]
     want = customer_documents(customer_accounts(cust, acc1), parse_address_records(adr))
     assert compare.same(log.read(spark).collect(), want.collect())
+
+
+def test_change_log_lookup_reads_only_touched_buckets(spark, tmp_out):
+    from dossier.sources.changelog import ChangeLog
+
+    rows = spark.range(2000).select(F.format_string("K%05d", "id").alias("k"), F.col("id").alias("v"))
+    log = ChangeLog(tmp_out, "k", buckets=16)
+    log.seed(spark, lambda: rows)
+    keys = spark.createDataFrame([("K00007",), ("K01234",)], "k string")
+    current = log.current(spark, keys, 0)
+    plan = current._jdf.queryExecution().executedPlan().toString()
+    import re
+
+    assert re.search(r"PartitionFilters: \[[^\]]*__bucket#\d+ IN \(", plan), plan
+    assert sorted((r.k, r.v) for r in current.collect()) == [("K00007", 7), ("K01234", 1234)]
+    log.append(spark.createDataFrame([("K00007", 70)], "k string, v long"), 0)
+    assert dict((r.k, r.v) for r in log.read(spark).where("k IN ('K00007', 'K00008')").collect()) == {
+        "K00007": 70, "K00008": 8}
