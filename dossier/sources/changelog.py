@@ -53,7 +53,10 @@ class ChangeLog:
         return F.pmod(F.xxhash64(key_col), F.lit(self.buckets)).cast("int")
 
     def _tagged(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(BUCKET, self._bucket(F.col(self.key))) if self.buckets else rows
+        """Rows with their bucket, each bucket routed to one writer task (one file per bucket)."""
+        if not self.buckets:
+            return rows
+        return rows.withColumn(BUCKET, self._bucket(F.col(self.key))).repartition(F.col(BUCKET))
 
     def _part(self) -> str | None:
         return BUCKET if self.buckets else None

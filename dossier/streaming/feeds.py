@@ -227,7 +227,7 @@ class TotalsLog:
 def run_account_merge(
     spark: SparkSession, feed_path: str, initial_accounts: DataFrame, root: str,
     available_now: bool = True, max_files_per_trigger: int | None = None,
-    processing_time: str | None = None, compact_every: int = 20, buckets: int = 64,
+    processing_time: str | None = None, compact_every: int = 20, buckets: int = 16,
 ) -> StreamingQuery:
     """Merge the account feed into the stored account table and per-customer totals.
 
@@ -280,7 +280,7 @@ def merged_totals(spark: SparkSession, root: str) -> DataFrame:
 def run_address_merge(
     spark: SparkSession, feed_path: str, initial_addresses: DataFrame, root: str,
     available_now: bool = True, max_files_per_trigger: int | None = None,
-    processing_time: str | None = None, compact_every: int = 20, buckets: int = 64,
+    processing_time: str | None = None, compact_every: int = 20, buckets: int = 16,
 ) -> StreamingQuery:
     """Merge the address feed into the stored address table; quarantine malformed messages."""
     p = FeedPaths(root)
