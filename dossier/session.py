@@ -13,10 +13,12 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job of the library relies on: UTC timestamps, adaptive
+# Settings every job of the library relies on: UTC timestamps, ANSI mode
+# (integer overflow in exact totals raises instead of wrapping), adaptive
 # execution (runtime re-planning, partition coalescing and skew-join splits).
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
