@@ -1,0 +1,47 @@
+"""Connected components by alternating large-star and small-star steps.
+
+Every step replaces edges by stars: a large star links a node's larger
+neighbours, a small star its smaller neighbours and itself, to the smallest
+node of its neighbourhood (Kiveris et al., "Connected Components in MapReduce
+and Beyond", 2014). The number of edges doesn't grow, and the edges end as one
+star around each component's smallest node after a number of steps that grows
+with the logarithm of the graph's size.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, functions as F
+
+from dossier.llm.tables import stored
+
+
+def _linked_to_least(edges: DataFrame, small: bool) -> DataFrame:
+    """``edges`` (a < b) after one star step."""
+    turned = edges.select(F.col("b").alias("node"), F.col("a").alias("other"))
+    around = turned if small else turned.unionByName(edges.toDF("node", "other"))
+    least = around.groupBy("node").agg(F.min("other").alias("least"))
+    if small:  # every node's smaller neighbours, and the node itself
+        moved = around.join(least, "node").select(F.col("other").alias("b"), F.col("least").alias("a"))
+        moved = moved.unionByName(least.select(F.col("node").alias("b"), F.col("least").alias("a")))
+    else:  # every node's larger neighbours
+        least = least.withColumn("least", F.least("least", "node"))
+        moved = around.where("other > node").join(least, "node").select(F.col("other").alias("b"), F.col("least").alias("a"))
+    return moved.where("a < b").select("a", "b").distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``component`` for every node of ``edges`` (columns ``a`` and ``b``).
+
+    ``component`` is the smallest node reachable. Repeated edges, either
+    direction and self loops are allowed; edges with a NULL end are ignored.
+    """
+    edges = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct()
+    edges, seen = stored(edges, "edges"), None
+    while True:
+        edges = stored(_linked_to_least(_linked_to_least(edges, small=False), small=True), "edges")
+        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == seen:
+            break
+        seen = state
+    leaves = edges.select(F.col("b").alias("node"), F.col("a").alias("component"))
+    return leaves.unionByName(edges.select(F.col("a").alias("node"), F.col("a").alias("component")).distinct())
