@@ -21,16 +21,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from dossier.llm import wordhash
 from dossier.llm.tables import corpus_table, python_on_executors, stored
 
 RARE = 100  # documents
-BLOCK_WORDS = 25
-WRAP = 6
+BLOCK_WORDS = 20
+WRAP = 8
 LONGEST = 32  # words of a line, a power of two; the same few words over and over are never wrapped otherwise
-LINE_WORDS = 3  # shorter lines find no partners, but are deleted within a block
+LINE_WORDS = 5  # shorter lines find no partners, but are deleted within a block
 
 WORDS = ~np.isin(np.arange(256), [32, *range(9, 14)])
 VALUES = wordhash.folded(wordhash.BYTE_VALUES)
@@ -178,31 +179,26 @@ def without_repeated_lines(docs: DataFrame, rare: int = RARE, block_words: int =
 
     @F.arrow_udf("struct<text: string, n_lines: long, n_deleted: long>")
     def delete(texts: pa.Array, places: pa.Array, hashes: pa.Array, common: pa.Array) -> pa.Array:
-        out = []
-        for text, *marks in zip(texts, places, hashes, common):
-            data, offsets = wordhash.buffer_of(pa.array([text.as_py()], pa.string()))
-            own, words, starts, _ = lines(data, offsets)
-            repeated = np.zeros(len(own), bool)
-            place, hash_, often = (np.array(m.as_py() or [], np.int64) for m in marks)
-            if len(place) or len(often):
-                here = place < len(own)
-                place, hash_ = place[here], hash_[here]
-                repeated[place[own.view(np.int64)[place] == hash_]] = True
-                repeated |= np.isin(own.view(np.int64), often)
-                repeated |= short_between(repeated, words)
-            turns = np.flatnonzero(np.diff(np.concatenate([[False], repeated, [False]]).astype(np.int8)))
-            bounds, parts, at, deleted = np.append(starts, len(data)), [], 0, 0
-            for a, b in zip(turns[::2], turns[1::2]):
-                if words[a:b][np.unique(own[a:b], return_index=True)[1]].sum() >= block_words:
-                    parts.append(data[at : bounds[a]].tobytes())
-                    at, deleted = bounds[b], deleted + int(b - a)
-            kept = b"".join([*parts, data[at:].tobytes()]).decode() if deleted else text.as_py()
-            out.append((kept if len(own) > deleted or not deleted else "", len(own), deleted))
-        columns = list(zip(*out)) or [(), (), ()]
-        return pa.StructArray.from_arrays(
-            [pa.array(columns[0], pa.string()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.int64())],
-            names=["text", "n_lines", "n_deleted"],
-        )
+        data, offsets = wordhash.buffer_of(texts)
+        marked = pc.is_valid(places).to_numpy(zero_copy_only=False)
+        kept, n_lines, n_deleted = texts.to_pylist(), [np.zeros(0, np.int64)], np.zeros(len(texts), np.int64)
+        for a, b in wordhash.byte_blocks(offsets):
+            part, bounds = data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]
+            own, words, starts, firsts = lines(part, bounds)
+            n_lines.append(np.diff(firsts))
+            for i in np.flatnonzero(marked[a:b]):
+                mine = slice(firsts[i], firsts[i + 1])
+                marks = [np.array(m[a + i].as_py(), np.int64) for m in (places, hashes, common)]
+                ends = np.append(starts[mine], bounds[i + 1])
+                gaps = repeated_blocks(own[mine].view(np.int64), words[mine], *marks, block_words)
+                if gaps:
+                    n_deleted[a + i] = sum(q - p for p, q in gaps)
+                    cuts = [bounds[i], *(ends[k] for gap in gaps for k in gap), bounds[i + 1]]
+                    if n_deleted[a + i] == len(ends) - 1:
+                        cuts = []
+                    kept[a + i] = b"".join(part[p:q].tobytes() for p, q in zip(cuts[::2], cuts[1::2])).decode()
+        columns = [pa.array(kept, pa.string()), pa.array(np.concatenate(n_lines)), pa.array(n_deleted)]
+        return pa.StructArray.from_arrays(columns, names=["text", "n_lines", "n_deleted"])
 
     marked = docs.join(known.withColumnRenamed("doc_id", "__known"), F.col("doc_id") == F.col("__known"), "left")
     done = marked.withColumn("__done", delete("text", "places", "hashes", "common"))
@@ -210,11 +206,25 @@ def without_repeated_lines(docs: DataFrame, rare: int = RARE, block_words: int =
     return done.select(*kept, "__done.n_lines", "__done.n_deleted")
 
 
-def short_between(repeated: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Lines too short to be looked for that stand between two repeated ones."""
-    out = np.zeros(len(repeated), bool)
-    out[1:-1] = repeated[:-2] & repeated[2:] & (words[1:-1] < LINE_WORDS)
-    return out
+def repeated_blocks(
+    own: np.ndarray, words: np.ndarray, places: np.ndarray, hashes: np.ndarray, common: np.ndarray, least: int
+) -> list[tuple[int, int]]:
+    """Ranges of a document's lines to delete: known from earlier documents, and ``least`` words together.
+
+    Lines too short to be looked for count as known where all around them are.
+    """
+    repeated = np.isin(own, common)
+    here = places < len(own)
+    places, hashes = places[here], hashes[here]
+    repeated[places[own[places] == hashes]] = True
+    at = np.flatnonzero(repeated)
+    longer = np.concatenate([[0], np.cumsum(~repeated & (words >= LINE_WORDS))])
+    for p, q in zip(at[:-1], at[1:]):
+        if q > p + 1 and longer[p] == longer[q]:
+            repeated[p:q] = True
+    turns = np.flatnonzero(np.diff(np.concatenate([[False], repeated, [False]]).astype(np.int8)))
+    found = zip(turns[::2].tolist(), turns[1::2].tolist())
+    return [(p, q) for p, q in found if words[p:q][np.unique(own[p:q], return_index=True)[1]].sum() >= least]
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
