@@ -1,11 +1,11 @@
 """Near copies among documents: MinHash candidates, confirmed links, connected components.
 
 A document's set holds its distinct runs of five words. Documents with equal
-sets are one class, and only classes are compared. 256 universal hash
+sets are one class, and only classes are compared. 512 universal hash
 functions give each class the minima of its set; the first 128 minima form 32
 bands of 4, so that two sets of similarity 0.75 share a band but for about one
 pair in 200,000. Four bits of every minimum are kept as a sketch, which
-estimates the similarity of two sets within about 0.03.
+estimates the similarity of two sets within about 0.02.
 
 Classes that share a band are first linked with a few leaders of the band. The
 links are confirmed on the full sets, and their components found. Only what is
@@ -29,11 +29,11 @@ from dossier.llm.tables import corpus_table, python_on_executors, stored
 
 SHINGLE = 5
 SIMILAR = 75  # percent
-BANDS, ROWS, HASHES = 32, 4, 256
+BANDS, ROWS, HASHES = 32, 4, 512
 GROUPS = HASHES // 64
 LEADERS = 4
 # Estimates this far below the threshold are still confirmed: 3.5 standard deviations.
-MARGIN = 0.1
+MARGIN = 0.07
 
 WORDS = ~np.isin(np.arange(256), [32, *range(9, 14)])
 VALUES = wordhash.folded(wordhash.BYTE_VALUES)
@@ -146,7 +146,7 @@ def estimate(a: str, b: str) -> Column:
 
 def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """Those of the distinct pairs ``(a, b)`` whose full sets are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     sets = stored(full_sets(docs.join(wanted, "doc_id", "left_semi")), "shingles")
     both = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a").join(
         sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b"
