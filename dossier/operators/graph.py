@@ -1,56 +1,50 @@
-"""Connected components of an undirected graph given as an edge table.
-
-Minimum-label propagation with pointer jumping: every node starts with the
-smallest id among itself and its neighbours; each round takes the smallest
-label among the neighbours' labels and then the label of its own label, so
-labels travel along paths and jump ahead along already-merged chains. Rounds
-repeat until no label changes; each round is two joins and an aggregation
-over the edge table, and its result is checkpointed to the shared folder so
-that the lineage stays short and a lost executor recomputes one round only.
-The label of a node is the smallest node id of its component.
+"""Connected components by alternating large-star and small-star steps.
+
+Every step replaces edges by stars: a large star links a node's larger
+neighbours, a small star its smaller neighbours and itself, to the smallest
+node of its neighbourhood (Kiveris et al., "Connected Components in MapReduce
+and Beyond", 2014). The number of edges doesn't grow, and the edges end as one
+star around each component's smallest node after a number of steps that grows
+with the logarithm of the graph's size.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from dossier.session import shared_dir
+from dossier.sources.tables import stored
+
+
+def _linked_to_least(edges: DataFrame, small: bool) -> DataFrame:
+    """``edges`` (a < b) after one star step."""
+    turned = edges.select(F.col("b").alias("node"), F.col("a").alias("other"))
+    around = turned if small else turned.unionByName(edges.toDF("node", "other"))
+    least = around.groupBy("node").agg(F.min("other").alias("least"))
+    if small:  # every node's smaller neighbours, and the node itself
+        moved = around.join(least, "node").select(F.col("other").alias("b"), F.col("least").alias("a"))
+        moved = moved.unionByName(least.select(F.col("node").alias("b"), F.col("least").alias("a")))
+    else:  # every node's larger neighbours
+        least = least.withColumn("least", F.least("least", "node"))
+        moved = around.where("other > node").join(least, "node").select(F.col("other").alias("b"), F.col("least").alias("a"))
+    return moved.where("a < b").select("a", "b").distinct()
 
 
-def connected_components(
-    edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 200
-) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``(node, component)`` for every node that occurs in ``edges``.
 
-    Edges are undirected; self loops and repeats are harmless. ``component``
-    is the smallest node id of the node's component (by the column's order).
+    ``component`` is the smallest node reachable, by the column's order.
+    Repeated edges, either direction and self loops are allowed; a node that
+    has only a self loop is left out, and so are edges with a NULL end.
     """
-    spark = edges.sparkSession
-    shared_dir(spark)
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
-        F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b"))
+    edges = edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull()).select(
+        F.least(src, dst).alias("a"), F.greatest(src, dst).alias("b")
     )
-    e = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    e = e.checkpoint()
-    labels = e.groupBy("a").agg(F.min("b").alias("m")).select(
-        F.col("a").alias("node"), F.least(F.col("a"), F.col("m")).alias("label")
-    ).checkpoint()
-    for _ in range(max_rounds):
-        nb = e.join(labels.select(F.col("node").alias("b"), F.col("label").alias("lb")), "b").groupBy("a").agg(
-            F.min("lb").alias("nl")
-        )
-        step = labels.join(nb, labels["node"] == nb["a"], "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label")
-        )
-        hop = step.alias("x").join(step.alias("y"), F.col("x.label") == F.col("y.node"), "left").select(
-            F.col("x.node").alias("node"),
-            F.least(F.col("x.label"), F.coalesce(F.col("y.label"), F.col("x.label"))).alias("label"),
-        )
-        new = hop.checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = new
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    edges, seen = stored(edges.where("a < b").distinct(), "edges"), None
+    while True:
+        edges = stored(_linked_to_least(_linked_to_least(edges, small=False), small=True), "edges")
+        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == seen:
+            break
+        seen = state
+    leaves = edges.select(F.col("b").alias("node"), F.col("a").alias("component"))
+    return leaves.unionByName(edges.select(F.col("a").alias("node"), F.col("a").alias("component")).distinct())
