@@ -24,8 +24,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from dossier.llm import wordhash
-from dossier.llm.components import connected_components
 from dossier.llm.tables import corpus_table, python_on_executors, stored
+from dossier.operators.graph import connected_components
 
 SHINGLE = 5
 SIMILAR = 75  # percent
@@ -170,7 +170,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     signed = stored(signatures(docs), "signatures")
     sets = ["set_a", "set_b", "n_shingles"]
     classes = signed.where("n_shingles > 0").groupBy(*sets).agg(F.min("doc_id").alias("first"))
-    firsts = signed.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
+    firsts = stored(signed.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi"), "classes")
     entries = firsts.select("doc_id", F.posexplode("bands").alias("band", "key"))
     leaders = [F.min("doc_id").alias("l0")] + [
         F.min_by("doc_id", F.xxhash64("doc_id", F.lit(i))).alias(f"l{i}") for i in range(1, LEADERS)
@@ -180,7 +180,9 @@ def near_copies(docs: DataFrame) -> DataFrame:
         .join(entries, ["band", "key"]),
         "bands",
     )
-    sketch = firsts.select("doc_id", "sketch", "bands")
+    sketch = stored(
+        firsts.select("doc_id", "sketch", "bands").join(shared.select("doc_id").distinct(), "doc_id", "left_semi"), "sketches"
+    )
 
     starred = (
         shared.select(F.col("doc_id").alias("b"), F.explode(F.array(*[f"l{i}" for i in range(LEADERS)])).alias("a"))
@@ -192,7 +194,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
         .where(estimate("p", "q") >= SIMILAR / 100 - MARGIN).select("a", "b")
     )
     links = stored(confirmed(stored(likely, "likely"), docs), "links")
-    joined = connected_components(links)
+    joined = connected_components(links, "a", "b")
 
     placed = (
         shared.select("band", "key", "doc_id").join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -210,7 +212,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
         ).select(F.col("p.doc_id").alias("a"), F.col("q.doc_id").alias("b"))
     )
     more = stored(confirmed(stored(across, "across"), docs), "links")
-    final = connected_components(links.unionByName(more))
+    final = connected_components(links.unionByName(more), "a", "b")
 
     member = classes.join(final, F.col("first") == F.col("node"), "left").select(
         *sets, F.coalesce("component", "first").alias("component_id")

@@ -1,4 +1,4 @@
-"""Reading corpus tables and storing intermediate results.
+"""Corpus tables, and this package on the executors.
 
 Every operator of this package takes and returns DataFrames; the functions
 ending in ``_at`` read their tables from a folder and apply an operator to all
@@ -16,25 +16,15 @@ from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 import dossier
-from dossier.session import scratch_path
-from dossier.sources.tables import table_path
+from dossier.sources.tables import stored, table_path
+
+__all__ = ["corpus_table", "python_on_executors", "stored"]
 
 
 def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the cluster's shared folder and read back.
-
-    What several later steps read is computed once, its lineage ends here,
-    and a lost executor costs none of it.
-    """
-    path = scratch_path(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 @functools.cache
 def _shipped(context: SparkContext) -> None:
     package = Path(dossier.__file__).parent
