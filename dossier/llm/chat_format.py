@@ -19,7 +19,7 @@ from dataclasses import dataclass, field
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from dossier.llm.tables import python_on_executors
+from dossier.llm.tables import python_on_executors, stored
 
 BEGIN, END = "<|im_start|>", "<|im_end|>"
 TRAINED = "assistant"
@@ -171,8 +171,8 @@ def read_back(formatted: DataFrame) -> DataFrame:
 
 
 def formatting_report(conversations: DataFrame) -> DataFrame:
-    """Sizes and checksums of conversations of plain texts, read back from their formatted form."""
-    back = read_back(format_conversations(conversations.withColumn("parts", text_part())))
+    """Sizes and checksums of conversations of plain texts, read back from their stored formatted form."""
+    back = read_back(stored(format_conversations(conversations.withColumn("parts", text_part())), "formatted"))
     turns = F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n")))
     return back.select(
         "conv_id",
