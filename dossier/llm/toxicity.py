@@ -25,6 +25,7 @@ from dossier.llm import wordhash
 from dossier.llm.tables import corpus_table, python_on_executors
 
 DECISION = 0.7
+HIDDEN = 0.3  # part of a text's words left out in a step of training, so that all of its signs are learnt
 SAMPLE = 4000  # labelled documents of each class at most
 WIDTHS = (1, 2, 3)
 FILTERS = 8
@@ -140,6 +141,7 @@ class Classifier:
         for _ in range(epochs):
             for g in draw.permutation(len(groups)):
                 rows, begins, wanted = groups[g]
+                rows = np.where(draw.random((len(rows), 1)) < HIDDEN, BUCKETS, rows)
                 words = self.words(rows)
                 found = self.responses(words)
                 best = np.stack([b + found[b:e].argmax(0) for b, e in zip(begins[:-1], begins[1:])])
