@@ -44,8 +44,10 @@ ASIDE_WORDS = frozenset(
     "notices overlay pagination popup promo promoted recommended related reply replies respond search share sharing "
     "sidebar signup skip social sponsor sponsored subscribe toolbar topbar widget".split()
 )
-# An element that ends an open one of the same group, as tags may be left out.
-ENDS = {"p": "p", "li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
+# Closing tags may be left out: a block ends an open paragraph, and these end an
+# open one of their own list or table.
+ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th")}
+HOLDERS = frozenset("dl menu ol table tbody tfoot thead ul".split())
 CONTENT = frozenset(("article", "main"))
 
 
@@ -106,12 +108,14 @@ def blocks(page: str) -> list[Block]:
                     del open_[k:]
                     break
         elif tag not in VOID:
-            if tag in ENDS:
-                ended = ENDS[tag].split()
-                for k in range(len(open_) - 1, max(-1, len(open_) - 4), -1):
-                    if open_[k][0] in ended:
-                        del open_[k:]
-                        break
+            if open_ and open_[-1][0] == "p":
+                open_.pop()
+            for k in range(len(open_) - 1, -1, -1) if tag in ENDS else ():
+                if open_[k][0] in HOLDERS:
+                    break
+                if open_[k][0] in ENDS[tag]:
+                    del open_[k:]
+                    break
             in_article = any(t in CONTENT for t, _ in open_)
             aside = bool(open_ and open_[-1][1]) or set_aside(tag, attributes, in_article)
             open_.append((tag, aside))

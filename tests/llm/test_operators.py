@@ -189,9 +189,9 @@ def test_chat_round_trip(spark):
 
 
 def test_attachments_become_placeholders(spark):
-    parts = "array(struct('text' type, 'see <|audio|>' text, null ref, null width, null height, null seconds), " \
-        "struct('image', null, 'a.png', 57, 28, null), struct('audio', null, 'b.wav', null, null, 1.5))"
-    turns = spark.range(1).selectExpr("id conv_id", "0 turn", "'user' role", f"{parts} parts")
+    parts = [("text", "see <|audio|>", None, None, None, None), ("image", None, "a.png", 57, 28, None), ("audio", None, "b.wav", None, None, 1.5)]
+    part = "struct<type: string, text: string, ref: string, width: int, height: int, seconds: double>"
+    turns = spark.createDataFrame([(1, 0, "user", parts)], f"conv_id int, turn int, role string, parts array<{part}>")
     row = chat_format.format_conversations(turns).first()
     assert row.formatted == "<|im_start|>user\nsee <\\|audio|><|image|><|audio|><|im_end|>\n"
     assert [tuple(a) for a in row.attachments] == [("image", "a.png", 3), ("audio", "b.wav", 38)]
