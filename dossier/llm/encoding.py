@@ -39,7 +39,7 @@ def cuts(data: np.ndarray) -> np.ndarray:
 class PieceEncoder:
     """Encodes text columns; keeps the tokens of up to ``kept`` distinct pieces."""
 
-    def __init__(self, tokenizer_json: str, kept: int = 2_000_000):
+    def __init__(self, tokenizer_json: str, kept: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -50,7 +50,7 @@ class PieceEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.slots = np.full(4 * self.kept, -1, np.int32)
+        self.slots = np.full(16 * self.kept, -1, np.int32)
         self.hashes = np.zeros(0, np.uint64)
         self.begins = np.zeros(0, np.int64)
         self.lengths = np.zeros(0, np.int64)

@@ -181,7 +181,7 @@ def without_repeated_lines(docs: DataFrame, rare: int = RARE, block_words: int =
     def delete(texts: pa.Array, places: pa.Array, hashes: pa.Array, common: pa.Array) -> pa.Array:
         data, offsets = wordhash.buffer_of(texts)
         marked = pc.is_valid(places).to_numpy(zero_copy_only=False)
-        kept, n_lines, n_deleted = texts.to_pylist(), [np.zeros(0, np.int64)], np.zeros(len(texts), np.int64)
+        kept, n_lines, n_deleted = [], [np.zeros(0, np.int64)], np.zeros(len(texts), np.int64)
         for a, b in wordhash.byte_blocks(offsets):
             part, bounds = data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]
             own, words, starts, firsts = lines(part, bounds)
@@ -196,8 +196,9 @@ def without_repeated_lines(docs: DataFrame, rare: int = RARE, block_words: int =
                     cuts = [bounds[i], *(ends[k] for gap in gaps for k in gap), bounds[i + 1]]
                     if n_deleted[a + i] == len(ends) - 1:
                         cuts = []
-                    kept[a + i] = b"".join(part[p:q].tobytes() for p, q in zip(cuts[::2], cuts[1::2])).decode()
-        columns = [pa.array(kept, pa.string()), pa.array(np.concatenate(n_lines)), pa.array(n_deleted)]
+                    kept.append(b"".join(part[p:q].tobytes() for p, q in zip(cuts[::2], cuts[1::2])).decode())
+        shorter = pc.replace_with_mask(texts, pa.array(n_deleted > 0), pa.array(kept, texts.type))
+        columns = [shorter.cast(pa.string()), pa.array(np.concatenate(n_lines)), pa.array(n_deleted)]
         return pa.StructArray.from_arrays(columns, names=["text", "n_lines", "n_deleted"])
 
     marked = docs.join(known.withColumnRenamed("doc_id", "__known"), F.col("doc_id") == F.col("__known"), "left")
