@@ -85,21 +85,17 @@ class ScoringResult:
 
 def scoring_job(
     spark: SparkSession, documents_path: str, preview_rows: int = 1000, show: bool = True,
-    preview_max_children: int = 10_000,
 ) -> ScoringResult:
     """Flag stored documents, show a preview untruncated and report the flagged count.
 
     Nothing is written. The count reads only ``address.country`` from storage
     and covers every document. The preview shows up to ``preview_rows``
-    documents in no set order, each whole; it takes them among documents with
-    at most ``preview_max_children`` accounts and addresses together, so that
-    a customer holding a large share of all accounts is never pulled whole
-    into the driver just to be printed.
+    documents, each whole, those with the fewest accounts and addresses first;
+    so the largest documents reach the driver only if there are no others.
     """
     docs = stages.read_stage(spark, documents_path, schemas.CUSTOMER_DOCUMENT)
     scored = flag_any(docs)
-    small = (F.size("accounts") + F.size("address")) <= F.lit(preview_max_children)
-    shown = preview(scored.where(small), preview_rows)
+    shown = preview(scored.orderBy(F.size("accounts") + F.size("address")), preview_rows)
     if show:
         show_preview(shown, preview_rows)
     flagged = scored.where("linkToBVI").agg(F.count(F.lit(1)).alias("customersLinkedToBVI"))

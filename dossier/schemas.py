@@ -6,7 +6,7 @@ here once and used everywhere else.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 S = T.StringType()
 
@@ -124,10 +124,24 @@ def conform(df: DataFrame, schema: T.StructType, add_missing: bool = False) -> D
         elif df.schema[src].dataType == f.dataType:
             cols.append(F.col(f"`{src}`").alias(f.name))
         else:
-            cols.append(F.col(f"`{src}`").cast(f.dataType).alias(f.name))
+            cols.append(bound(F.col(f"`{src}`"), df.schema[src].dataType, f.dataType, f.name).alias(f.name))
     return df.select(*cols)
 
 
+def bound(value: Column, have: T.DataType, want: T.DataType, name: str) -> Column:
+    """``value`` as ``want``, with the fields of nested records bound by name too."""
+    if isinstance(have, T.ArrayType) and isinstance(want, T.ArrayType):
+        return F.transform(value, lambda x: bound(x, have.elementType, want.elementType, name))
+    if isinstance(have, T.StructType) and isinstance(want, T.StructType):
+        present = {f.name.lower(): f for f in have.fields}
+        if missing := [f.name for f in want.fields if f.name.lower() not in present]:
+            raise SchemaMismatch(f"missing declared field(s) {missing} in {name}")
+        fields = [(f, present[f.name.lower()]) for f in want.fields]
+        record = F.struct(*[bound(value[h.name], h.dataType, f.dataType, f"{name}.{f.name}").alias(f.name) for f, h in fields])
+        return F.when(value.isNotNull(), record)
+    return value.cast(want)
+
+
 def same_shape(a: T.DataType, b: T.DataType) -> bool:
     """Compare two types by names, order and kinds, ignoring nullability."""
     if isinstance(a, T.StructType) and isinstance(b, T.StructType):

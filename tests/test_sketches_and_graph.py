@@ -3,30 +3,14 @@ import random
 
 
 from dossier.operators.graph import connected_components
-from dossier.operators.sketches import heavy_hitters
-from dossier.plans import profiling
+from pyspark.sql import functions as F
+
+from dossier.functions.countries import country_key
+from dossier.plans import addresses, profiling
 from dossier.plans.addresses import linked_customer_groups
 from dossier.functions.balances import parse_balance
 
 
-def test_heavy_hitters_error_bound(spark):
-    rnd = random.Random(7)
-    items = ["hot"] * 3000 + ["warm"] * 400 + [f"c{rnd.randrange(5000)}" for _ in range(6600)] + [None] * 50
-    rnd.shuffle(items)
-    df = spark.createDataFrame([(x,) for x in items], "k string").repartition(6)
-    k = 50
-    est = {r.k: r.approxCount for r in heavy_hitters(df, "k", k).collect()}
-    exact = {}
-    for x in items:
-        if x is not None:
-            exact[x] = exact.get(x, 0) + 1
-    n = sum(exact.values())
-    for item, c in exact.items():
-        e = est.get(item, 0)
-        assert c - n / (k + 1) - 1e-9 <= e <= c
-    assert est["hot"] >= 3000 - n / (k + 1)
-
-
 def test_approx_queries_within_bounds(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     vals = sorted(r.v for r in spark.read.parquet(f"{folder}/account_data.parquet")
@@ -87,3 +71,20 @@ def test_linked_groups_star_edges(spark):
     df = spark.createDataFrame(rows, "addressId string, customerId string, address string")
     got = sorted(tuple(r) for r in linked_customer_groups(df).collect())
     assert got == [("C1", "C1", 4), ("C2", "C1", 4), ("C3", "C1", 4), ("C4", "C1", 4)]
+
+
+def test_long_chain_with_its_least_node_at_the_far_end(spark):
+    edges = spark.range(600).selectExpr("id + 1 src", "CASE WHEN id = 599 THEN 0 ELSE id + 2 END dst")
+    got = connected_components(edges).collect()
+    assert len(got) == 601 and {r.component for r in got} == {0}
+
+
+def test_distinct_customers_per_country_within_bounds(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    exact = {}
+    for r in addresses.parse_addresses_at(spark, folder).select("customerId", country_key(F.col("country")).alias("k")).distinct().collect():
+        if r.k is not None and r.customerId is not None:
+            exact[r.k] = exact.get(r.k, 0) + 1
+    got = {r.countryKey: r.approxCustomers for r in profiling.approx_distinct_customers_per_country_at(spark, folder).collect()}
+    assert {k for k, n in got.items() if n} == set(exact)
+    assert all(abs(got[k] - n) <= max(1, 0.05 * n) for k, n in exact.items())

@@ -1,3 +1,4 @@
+from pyspark.sql import types as T
 import os
 
 import pytest
@@ -131,3 +132,11 @@ def test_chain_from_csv_equals_chain_from_parquet(spark, data_dir, tmp_out):
     a = spark.read.parquet(jobs.chain_paths(csv_root).documents).collect()
     b = spark.read.parquet(jobs.chain_paths(pq_root).documents).collect()
     assert compare.same(a, b)
+
+
+def test_nested_fields_are_bound_by_name(spark):
+    want = T.StructType([T.StructField("a", T.ArrayType(T.StructType([T.StructField("x", T.StringType()), T.StructField("y", T.LongType())])))])
+    stored = spark.sql("SELECT array(named_struct('y', 7, 'x', 'seven'), NULL) a")
+    assert [tuple(v) if v else v for v in schemas.conform(stored, want).first().a] == [("seven", 7), None]
+    with pytest.raises(schemas.SchemaMismatch):
+        schemas.conform(spark.sql("SELECT array(named_struct('y', 7)) a"), want)
