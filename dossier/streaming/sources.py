@@ -22,11 +22,11 @@ def feed_stream(
     return reader.parquet(src)
 
 
-def once_per_message(stream: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Drop redelivered copies of a message (same ``feed_id``).
+def once_per_message(stream: DataFrame) -> DataFrame:
+    """Drop redelivered copies of a message (same ``feed_id``), however late anything arrives.
 
-    Copies repeat the whole row, arrival time included, so a watermark on
-    ``arrival_time`` bounds the state: once the watermark passes a message's
-    arrival, any further copy of it is behind the watermark and dropped too.
+    The ids seen are the stream's state, kept with its checkpoint and spread over
+    the shuffle partitions. A watermark would bound them, but it drops new
+    messages that arrive behind it.
     """
-    return stream.withWatermark("arrival_time", delay).dropDuplicatesWithinWatermark(["feed_id"])
+    return stream.dropDuplicates(["feed_id"])

@@ -11,6 +11,7 @@ from dossier.plans import feeds
 from dossier.plans.documents import typed_accounts
 from dossier.sources import stages, tables
 from dossier.streaming import feeds as sf
+from dossier.streaming.sources import feed_stream, once_per_message
 
 from tests import compare
 
@@ -167,3 +168,19 @@ def test_change_log_lookup_reads_only_touched_buckets(spark, tmp_out):
     log.append(spark.createDataFrame([("K00007", 70)], "k string, v long"), 0)
     assert dict((r.k, r.v) for r in log.read(spark).where("k IN ('K00007', 'K00008')").collect()) == {
         "K00007": 70, "K00008": 8}
+
+
+def test_messages_far_behind_the_newest_are_delivered(spark, folder, tmp_path):
+    feed = tables.account_feed(spark, folder)
+    days = feed.agg(F.percentile_approx(F.unix_timestamp("arrival_time"), [0.25, 0.5, 0.75])).first()[0]
+    bounds = [0, *days, 1 << 40]
+    for i in reversed(range(4)):  # the newest quarter arrives first
+        at = F.unix_timestamp("arrival_time")
+        feed.where((at >= bounds[i]) & (at < bounds[i + 1])).coalesce(1).write.parquet(f"{tmp_path}/in/p{3 - i}")
+        time.sleep(0.05)
+    stream = once_per_message(feed_stream(spark, f"{tmp_path}/in/p*", feed.schema, 1))
+    query = stream.writeStream.format("parquet").option("path", f"{tmp_path}/out").option(
+        "checkpointLocation", f"{tmp_path}/progress").trigger(availableNow=True).start()
+    query.awaitTermination()
+    got = spark.read.parquet(f"{tmp_path}/out")
+    assert got.count() == feed.select("feed_id").distinct().count() == got.select("feed_id").distinct().count()
