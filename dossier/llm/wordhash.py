@@ -20,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 LONG = 4096
-BLOCK = 1 << 21
+BLOCK = 1 << 19
 U64 = np.uint64
 
 
