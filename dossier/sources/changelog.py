@@ -11,12 +11,13 @@ Writing a batch or a base version again replaces it, so replays are safe.
 With ``buckets``, every snapshot and batch is partitioned by a hash bucket of
 the key. Looking up the current rows of a batch's keys then reads only the
 buckets those keys fall in (a list of at most ``buckets`` ids), so a small
-micro-batch does not scan the whole table.
+micro-batch does not scan the whole table. The number of buckets is stored with
+the table; ``buckets`` only sets that of a new one.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -24,6 +25,7 @@ from dossier.sources import stages
 
 BATCH = "__batch"
 BUCKET = "__bucket"
+BUCKETS = "__buckets"
 
 
 def ensure_base(spark: SparkSession, root: str, build) -> None:
@@ -40,6 +42,7 @@ class ChangeLog:
     key: str
     unique: bool = True
     buckets: int | None = None
+    _settled: bool = field(default=False, init=False, repr=False)
 
     @property
     def base(self) -> str:
@@ -53,20 +56,31 @@ class ChangeLog:
         return F.pmod(F.xxhash64(key_col), F.lit(self.buckets)).cast("int")
 
     def _tagged(self, rows: DataFrame) -> DataFrame:
-        """Rows with their bucket, each bucket routed to one writer task (one file per bucket)."""
+        """Rows with their bucket, each written by as many tasks as its size asks for."""
         if not self.buckets:
             return rows
-        return rows.withColumn(BUCKET, self._bucket(F.col(self.key))).repartition(F.col(BUCKET))
-
-    def _part(self) -> str | None:
-        return BUCKET if self.buckets else None
+        tagged = rows.withColumns({BUCKETS: F.lit(self.buckets), BUCKET: self._bucket(F.col(self.key))})
+        return tagged.hint("rebalance", F.col(BUCKET))
+
+    def _part(self) -> list[str] | None:
+        return [BUCKETS, BUCKET] if self.buckets else None
+
+    def _settle(self, spark: SparkSession) -> None:
+        """Take over the number of buckets with which the table was stored."""
+        if self._settled:
+            return
+        found = stages.latest_version(spark, self.base)
+        if found:
+            df = spark.read.parquet(found[1])
+            row = df.select(BUCKETS).first() if BUCKETS in df.columns else None
+            self.buckets, self._settled = row and row[0], True
 
     def _read(self, spark: SparkSession, path: str, wanted: list[int] | None) -> DataFrame:
         df = spark.read.parquet(path)
         if BUCKET in df.columns:
             if wanted is not None:
                 df = df.where(F.col(BUCKET).isin(wanted))
-            df = df.drop(BUCKET)
+            df = df.drop(BUCKET, BUCKETS)
         return df
 
     def seed(self, spark: SparkSession, build) -> None:
@@ -86,6 +100,7 @@ class ChangeLog:
         return max(ids, default=0)
 
     def _latest(self, spark: SparkSession, batch_id: int | None, keys: DataFrame | None) -> DataFrame:
+        self._settle(spark)
         v, base_path = self._base_before(spark, batch_id)
         wanted = None
         if keys is not None and self.buckets:
@@ -121,12 +136,13 @@ class ChangeLog:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of the keys batch ``batch_id`` changed (all rows of each such key)."""
+        self._settle(rows.sparkSession)
         stages.write_batch(self._tagged(rows), self.changes, batch_id, self._part())
 
     def compact(self, spark: SparkSession, batch_id: int) -> None:
         """Fold the log up to ``batch_id`` into base snapshot ``batch_id + 1``."""
-        stages.publish_version(self._tagged(self._latest(spark, batch_id + 1, None)), self.base, batch_id + 1,
-                               self._part())
+        rows = self._latest(spark, batch_id + 1, None)
+        stages.publish_version(self._tagged(rows), self.base, batch_id + 1, self._part())
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The whole table as of the last finished batch."""

@@ -96,7 +96,7 @@ def latest_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
     return None
 
 
-def publish_version(df: DataFrame, root: str, version: int, partition_by: str | None = None) -> str:
+def publish_version(df: DataFrame, root: str, version: int, partition_by: list[str] | None = None) -> str:
     """Write snapshot ``version`` under ``root``; rewriting the same version is idempotent."""
     path = version_path(root, version)
     writer = df.write.mode("overwrite")
@@ -123,7 +123,7 @@ def batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch={batch_id:012d}"
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: str | None = None) -> str:
+def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> str:
     """Write one micro-batch's output; a replay of the batch overwrites it."""
     path = batch_path(root, batch_id)
     writer = df.write.mode("overwrite")

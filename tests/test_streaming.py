@@ -184,3 +184,15 @@ def test_messages_far_behind_the_newest_are_delivered(spark, folder, tmp_path):
     query.awaitTermination()
     got = spark.read.parquet(f"{tmp_path}/out")
     assert got.count() == feed.select("feed_id").distinct().count() == got.select("feed_id").distinct().count()
+
+
+def test_change_log_keeps_the_bucket_count_it_was_stored_with(spark, tmp_out):
+    from dossier.sources.changelog import ChangeLog
+
+    rows = spark.range(500).select(F.format_string("K%05d", "id").alias("k"), F.col("id").alias("v"))
+    ChangeLog(tmp_out, "k", buckets=16).seed(spark, lambda: rows)
+    ChangeLog(tmp_out, "k", buckets=5).append(rows.where("v < 100").withColumn("v", -F.col("v")), 0)
+    keys = rows.where("v % 50 = 7").select("k")
+    for buckets in (None, 7, 32):
+        got = {r.v for r in ChangeLog(tmp_out, "k", buckets=buckets).current(spark, keys, 1).collect()}
+        assert got == {-7, -57, *range(107, 500, 50)}
