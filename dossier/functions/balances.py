@@ -20,6 +20,13 @@ def parse_balance(text) -> Column:
     return F.when(digits != F.lit(""), digits.try_cast("long"))
 
 
+def required_balance(text) -> Column:
+    """The balance as ``bigint``; a text that is not a valid integer fails the query."""
+    t = F.col(text) if isinstance(text, str) else text
+    bad = F.raise_error(F.concat(F.lit("invalid balance: "), F.coalesce(t, F.lit("NULL"))))
+    return F.coalesce(parse_balance(t), bad.cast("long"))
+
+
 def balance_is_valid(text) -> Column:
     """True when :func:`parse_balance` gives a value; never NULL."""
     return parse_balance(text).isNotNull()

@@ -62,8 +62,8 @@ def parse_addresses(
     - ``"fail"`` checks every row now (one narrow scan of the address column)
       and raises :class:`InvalidRows` before any output is computed;
     - ``"raise"`` fails the query that consumes the rows, without a separate
-      scan: the ``key`` column (the join key, which every consumer reads)
-      raises on an invalid row, orphans and NULL keys included. A query that
+      scan: the ``key`` and ``country`` columns, of which every consumer reads
+      one, raise on an invalid row, orphans and NULL keys included. A query that
       ends up reading no address at all (Catalyst drops an unused outer
       join) does not parse them and so does not fail;
     - ``"null"`` keeps the row with all four parsed fields NULL.
@@ -75,7 +75,7 @@ def parse_addresses(
     out = with_parsed_fields(df, column)
     if on_invalid == "raise":
         bad = F.raise_error(F.concat(F.lit("malformed address: "), F.coalesce(F.col(column), F.lit("NULL"))))
-        out = out.withColumn(key, F.when(F.col("valid"), F.col(key)).otherwise(bad))
+        out = out.withColumns({c: F.when(F.col("valid"), F.col(c)).otherwise(bad) for c in (key, "country")})
     return out.drop("valid")
 
 

@@ -23,6 +23,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, functions as F
 
 COPIES = "__copies"
+SPREAD = "__spread"
 
 
 def distinct_records(df: DataFrame, key: str | None = None, copies: str = COPIES) -> DataFrame:
@@ -38,6 +39,24 @@ def distinct_records(df: DataFrame, key: str | None = None, copies: str = COPIES
     return src.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias(copies))
 
 
+def with_spread_key(df: DataFrame, key: str) -> DataFrame:
+    """``df`` with ``SPREAD``: the key, or a hash of the whole record where the key is NULL.
+
+    Records without a key match no child. Partitioned by this column they lie
+    in all partitions, and not together in that of NULL.
+    """
+    if SPREAD in df.columns:
+        return df
+    instead = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]).try_cast(df.schema[key].dataType)
+    return df.withColumn(SPREAD, F.coalesce(F.col(key), instead))
+
+
+def join_by_spread_key(records: DataFrame, grouped: DataFrame, key: str) -> DataFrame:
+    """Every record of :func:`with_spread_key` with the row of ``grouped`` that has its key, if any."""
+    on = (F.col(SPREAD) == F.col("__child")) & F.col(key).isNotNull()
+    return records.join(grouped.withColumnRenamed(key, "__child"), on, "left").drop("__child")
+
+
 def group_children(
     children: DataFrame,
     key: str,
@@ -64,6 +83,7 @@ def nest(
     per_copy: bool = True,
     distinct_parents: bool = False,
     measures: Mapping[str, Column] | None = None,
+    keep_spread: bool = False,
 ) -> DataFrame:
     """One row per distinct parent record with its children in array ``name``.
 
@@ -74,14 +94,17 @@ def nest(
     child k times, and additive ``measures`` (counts and sums over the
     children, named by output column) are multiplied by k. With
     ``distinct_parents`` the parent rows are taken as distinct already, which
-    skips grouping them (use it when they carry arrays).
+    skips grouping them (use it when they carry arrays). ``keep_spread`` keeps
+    the column ``SPREAD``, by which the result is partitioned, so that a second
+    nesting doesn't shuffle it again.
     """
     fields = fields or children.columns
     measures = dict(measures or {})
     grouped = group_children(children, key, name, fields, measures)
-    parent_cols = list(parents.columns)
-    base = parents.withColumn(COPIES, F.lit(1).cast("long")) if distinct_parents else distinct_records(parents, key)
-    joined = base.join(grouped, on=key, how="left")
+    parent_cols = [c for c in parents.columns if c != SPREAD]
+    base = with_spread_key(parents, key)
+    base = base.withColumn(COPIES, F.lit(1).cast("long")) if distinct_parents else distinct_records(base, SPREAD)
+    joined = join_by_spread_key(base, grouped, key)
     elem = grouped.schema[name].dataType
     arr = F.coalesce(F.sort_array(F.col(name)), F.array().cast(elem))
     if per_copy and not distinct_parents:
@@ -90,10 +113,8 @@ def nest(
         scaled = {n: F.coalesce(F.col(n), F.lit(0)) * copies for n in measures}
     else:
         scaled = {n: F.coalesce(F.col(n), F.lit(0)) for n in measures}
-    cols = [F.col(f"`{c}`") for c in parent_cols if c != key]
-    return joined.select(
-        F.col(key), *cols, arr.alias(name), *[v.alias(n) for n, v in scaled.items()]
-    ).select(*parent_cols, name, *scaled.keys())
+    cols = [F.col(f"`{c}`") for c in parent_cols + [SPREAD] * keep_spread]
+    return joined.select(*cols, arr.alias(name), *[v.alias(n) for n, v in scaled.items()])
 
 
 def pair(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 
 def orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
@@ -41,3 +41,20 @@ def repeat_summary(df: DataFrame, name: str) -> DataFrame:
         F.coalesce(F.sum("__n"), F.lit(0)).cast("long").alias("rows"),
         F.count(F.lit(1)).alias("distinctRows"),
     ).withColumn("repeatedRows", F.col("rows") - F.col("distinctRows"))
+
+
+def problem_counts(df: DataFrame, key: str, parents: DataFrame | None, problems: dict[str, Column]) -> DataFrame:
+    """``problem`` and ``rows``: missing keys, keys that no parent has, and rows for which each condition holds.
+
+    Rows are counted per key first, so the table is read once and only counts
+    meet the parents' keys. Without ``parents``, no key is unknown.
+    """
+    sums = {name: F.count_if(bad) for name, bad in problems.items()}
+    per = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n"), *[n.alias(name) for name, n in sums.items()])
+    totals = {f"missing {key}": F.sum(F.when(F.col(key).isNull(), F.col("__n")))}
+    if parents is not None:
+        per = key_presence(per, parents, key, "__unknown")
+        totals[f"unknown {key}"] = F.sum(F.when(F.col(key).isNotNull() & F.col("__unknown"), F.col("__n")))
+    totals |= {name: F.sum(f"`{name}`") for name in problems}
+    rows = [F.struct(F.lit(name).alias("problem"), F.coalesce(n, F.lit(0)).alias("rows")) for name, n in totals.items()]
+    return per.agg(F.array(*rows).alias("found")).select(F.inline("found"))

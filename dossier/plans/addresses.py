@@ -56,7 +56,7 @@ def address_shifted_fields_at(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _parsed(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.parse_address_records(tables.addresses_text(spark, folder), on_invalid="null")
+    return ops.parse_address_records(tables.addresses_text(spark, folder), on_invalid="raise")
 
 
 def country_variants_at(spark: SparkSession, folder: str) -> DataFrame:

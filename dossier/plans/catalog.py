@@ -69,4 +69,7 @@ QUERIES = {
     "account_address_pairs": records.account_address_pairs_at,
     "flagged_documents": records.flagged_documents_at,
     "customer_model": records.customer_model_at,
+    "customer_risk_score": screening.customer_risk_score_at,
+    "input_quality_report": quality.input_quality_report_at,
+    "address_history": feeds.address_history_at,
 }

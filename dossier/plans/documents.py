@@ -13,10 +13,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from dossier import schemas
-from dossier.functions.balances import parse_balance
+from dossier.functions.balances import required_balance
 from dossier.functions.countries import country_matches
 from dossier.operators.addresses import parse_address_records
-from dossier.operators.nesting import child_statistics, distinct_records, nest, pair
+from dossier.operators.nesting import (
+    SPREAD,
+    child_statistics,
+    distinct_records,
+    join_by_spread_key,
+    nest,
+    pair,
+    with_spread_key,
+)
 from dossier.operators.screening import flag_any
 from dossier.operators.views import preview
 from dossier.sources import tables
@@ -28,24 +36,27 @@ ADDRESS_FIELDS = [f.name for f in schemas.ADDRESS.fields]
 
 
 def typed_accounts(accounts_text: DataFrame) -> DataFrame:
-    """Account rows with the balance text parsed to ``bigint`` (NULL when invalid)."""
+    """Account rows with the balance text parsed to ``bigint``; an invalid one fails the query."""
     a = schemas.conform(accounts_text, schemas.ACCOUNT_TEXT)
-    return a.select("customerId", "accountId", parse_balance("balance").alias("balance"))
+    return a.select("customerId", "accountId", required_balance("balance").alias("balance"))
 
 
 def account_measures():
     return {"__n": F.count(F.lit(1)), "__t": F.sum("balance")}
 
 
-def customer_accounts(customers: DataFrame, accounts: DataFrame) -> DataFrame:
+def customer_accounts(customers: DataFrame, accounts: DataFrame, keep_spread: bool = False) -> DataFrame:
     """One row per distinct customer record with its sorted accounts and statistics.
 
     ``accounts`` holds typed rows ``(customerId, accountId, balance)``. A record
     present k times gathers each account k times (and k times the count and
-    total). Orphan accounts and NULL ids match nothing.
+    total). Orphan accounts and NULL ids match nothing. ``keep_spread`` is that
+    of :func:`nest`, for results that are joined again.
     """
     c = schemas.conform(customers, schemas.CUSTOMER)
-    nested = nest(c, accounts, KEY, "accounts", ACCOUNT_FIELDS, per_copy=True, measures=account_measures())
+    nested = nest(
+        c, accounts, KEY, "accounts", ACCOUNT_FIELDS, measures=account_measures(), keep_spread=keep_spread
+    )
     return child_statistics(nested, "__n", "__t")
 
 
@@ -56,13 +67,14 @@ def per_customer_totals(accounts: DataFrame) -> DataFrame:
     )
 
 
-def customer_account_stats(customers: DataFrame, accounts: DataFrame) -> DataFrame:
+def customer_account_stats(customers: DataFrame, accounts: DataFrame, keep_spread: bool = False) -> DataFrame:
     """The statistics of :func:`customer_accounts` without building arrays."""
-    recs = distinct_records(schemas.conform(customers, schemas.CUSTOMER), KEY)
-    j = recs.join(per_customer_totals(accounts), KEY, "left")
+    recs = distinct_records(with_spread_key(schemas.conform(customers, schemas.CUSTOMER), KEY), SPREAD)
+    j = join_by_spread_key(recs, per_customer_totals(accounts), KEY)
     k = F.col("__copies")
     out = j.select(
         *NAME_COLS,
+        *[SPREAD] * keep_spread,
         (F.coalesce(F.col("__n"), F.lit(0)) * k).alias("__n"),
         (F.coalesce(F.col("__t"), F.lit(0)) * k).alias("__t"),
     )
@@ -89,7 +101,8 @@ def customer_documents(customer_accounts_df: DataFrame, addresses: DataFrame) ->
     ``addresses`` holds parsed address rows. Each address appears once per
     document, sorted by its fields (addressId first); ``[]`` when none.
     """
-    docs = customer_accounts_df.select(*NAME_COLS, "accounts")
+    spread = [c for c in customer_accounts_df.columns if c == SPREAD]
+    docs = customer_accounts_df.select(*NAME_COLS, "accounts", *spread)
     return nest(docs, addresses.select(*ADDRESS_FIELDS), KEY, "address", ADDRESS_FIELDS, distinct_parents=True)
 
 
@@ -103,7 +116,7 @@ def flag_by_customer(addresses: DataFrame, name: str = "linkToBVI") -> DataFrame
 
 def with_customer_flag(df: DataFrame, addresses: DataFrame, name: str = "linkToBVI") -> DataFrame:
     """Append ``name``: does the row's customer id have a screened address? Never NULL."""
-    j = df.join(flag_by_customer(addresses, name), KEY, "left")
+    j = join_by_spread_key(with_spread_key(df, KEY), flag_by_customer(addresses, name), KEY).drop(SPREAD)
     return j.withColumn(name, F.coalesce(F.col(name), F.lit(False)))
 
 
@@ -114,14 +127,15 @@ def _inputs(spark: SparkSession, folder: str):
     return tables.customers(spark, folder), typed_accounts(tables.accounts_text(spark, folder))
 
 
-def _addresses(spark: SparkSession, folder: str, on_invalid: str = "fail") -> DataFrame:
-    return parse_address_records(tables.addresses_text(spark, folder), on_invalid)
+def _addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """The parsed address table; a malformed address fails the query that reads it."""
+    return parse_address_records(tables.addresses_text(spark, folder), "raise")
 
 
 def documents_of(spark: SparkSession, folder: str) -> DataFrame:
     """Customer documents over the tables of ``folder``; a malformed address fails the query."""
     customers, accounts = _inputs(spark, folder)
-    return customer_documents(customer_accounts(customers, accounts), _addresses(spark, folder, "raise"))
+    return customer_documents(customer_accounts(customers, accounts, keep_spread=True), _addresses(spark, folder))
 
 
 # ---------------------------------------------------------------- queries
@@ -154,7 +168,7 @@ def screen_country_at(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _screened_addresses(spark: SparkSession, folder: str) -> DataFrame:
-    a = _addresses(spark, folder, "raise")
+    a = _addresses(spark, folder)
     return a.where(country_matches(F.col("country"), "British Virgin Islands") & F.col(KEY).isNotNull())
 
 
@@ -186,15 +200,16 @@ def flagged_count_at(spark: SparkSession, folder: str) -> DataFrame:
 def document_flat_at(spark: SparkSession, folder: str) -> DataFrame:
     """Per customer record: joined account ids, statistics and the flag, as flat columns."""
     customers, accounts = _inputs(spark, folder)
-    ca = customer_accounts(customers, accounts)
+    ca = customer_accounts(customers, accounts, keep_spread=True)
     flat = ca.select(
         *NAME_COLS,
+        SPREAD,
         F.array_join(F.col("accounts.accountId"), ",").alias("accountIds"),
         F.col("numberAccounts").cast("long").alias("numberAccounts"),
         "totalBalance",
         "averageBalance",
     )
-    return with_customer_flag(flat, _addresses(spark, folder, "null")).select(
+    return with_customer_flag(flat, _addresses(spark, folder)).select(
         *NAME_COLS, "accountIds", "numberAccounts", "totalBalance", "averageBalance", "linkToBVI"
     )
 
@@ -213,7 +228,7 @@ def preview_documents_at(spark: SparkSession, folder: str, rows: int = 1000) ->
     picked = customers.join(F.broadcast(chosen), on, "left_semi")
     ids = F.broadcast(chosen.select(KEY).where(F.col(KEY).isNotNull()))
     accounts = typed_accounts(tables.accounts_text(spark, folder)).join(ids, KEY, "left_semi")
-    addresses = _addresses(spark, folder, "raise").join(ids, KEY, "left_semi")
+    addresses = _addresses(spark, folder).join(ids, KEY, "left_semi")
     docs = customer_documents(customer_accounts(picked, accounts), addresses)
     return preview(flag_any(docs), rows, NAME_COLS)
 
@@ -221,7 +236,7 @@ def preview_documents_at(spark: SparkSession, folder: str, rows: int = 1000) ->
 def flagged_exposure_at(spark: SparkSession, folder: str) -> DataFrame:
     """Documents flagged for the screened country, their accounts and total balance."""
     customers, accounts = _inputs(spark, folder)
-    stats = with_customer_flag(customer_account_stats(customers, accounts), _addresses(spark, folder, "null"))
+    stats = with_customer_flag(customer_account_stats(customers, accounts, keep_spread=True), _addresses(spark, folder))
     f = stats.where("linkToBVI")
     return f.agg(
         F.count(F.lit(1)).alias("flaggedDocuments"),
