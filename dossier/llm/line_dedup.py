@@ -1,233 +1,154 @@
 """Passages that repeat across documents, deleted from all but the earliest one.
 
-Long lines are wrapped where the hash of two neighbouring words says so, about
-every ``WRAP`` words. Equal text is thus wrapped alike wherever it stands, and a
-passage is found in the midst of a paragraph too. Two documents overlap when they share
-a rare line; each document is aligned with the earliest holder of each rare line
-it has, by a patience diff over line hashes. Lines that more than ``RARE``
-documents hold need no alignment: every document but their earliest holder has
-them from elsewhere. What is thus known from earlier documents is deleted where
-it makes up a block whose different lines have ``BLOCK_WORDS`` words or more.
-
-A document is compared with at most as many others as it has lines, whatever
-the number of documents that share them, and line hashes travel, not texts.
+A passage is a run of ``BLOCK_WORDS`` words or more, wherever it begins and ends
+and however its lines are broken. Each run of just that many words has a key, the
+smallest hash of the ``KEY_WORDS`` words in a row within it. Equal runs have equal
+keys, and neighbouring runs mostly share theirs, so a document has few. Keys that
+several documents have are marked in a filter of fixed size, and only runs whose key
+is marked are then compared, by a hash of all their words. Each document gets those it
+is the earliest to have, and loses the words of its other marked runs.
+
+Nothing is compared document by document, so the work doesn't grow with the
+square of the number of documents that share a passage.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from dossier.llm import wordhash
-from dossier.llm.tables import corpus_table, python_on_executors, stored
+from dossier.llm.tables import corpus_table, python_on_executors
 
-RARE = 100  # documents
 BLOCK_WORDS = 20
-WRAP = 8
-LONGEST = 32  # words of a line, a power of two; the same few words over and over are never wrapped otherwise
-LINE_WORDS = 5  # shorter lines find no partners, but are deleted within a block
+KEY_WORDS = 8
+FILTER_BITS = 28  # 32 MB; where more keys are shared than fit, more runs are compared
 
 WORDS = ~np.isin(np.arange(256), [32, *range(9, 14)])
 VALUES = wordhash.folded(wordhash.BYTE_VALUES)
 
 
-def lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Of all lines with words: hash, number of words, first byte; and each text's first line."""
-    starts, ends, firsts = wordhash.word_spans(data, offsets, WORDS)
-    if not len(starts):
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), starts, np.zeros(len(offsets), np.int64)
-    breaks = np.concatenate([[0], np.cumsum(data == 10)])
-    new = np.ones(len(starts), bool)
-    hashes = wordhash.span_hashes(data, starts, ends, VALUES)
-    wrapped = wordhash.mixed(hashes[:-1] * wordhash.PLACES[0] + hashes[1:]) % np.uint64(WRAP) == 0
-    new[1:] = (breaks[starts[1:]] > breaks[ends[:-1]]) | wrapped
-    new[firsts[:-1][firsts[:-1] < len(starts)]] = True
-    first = np.flatnonzero(new)
-    new[np.arange(len(starts)) - np.repeat(first, np.diff(np.append(first, len(starts)))) & (LONGEST - 1) == 0] = True
-    first = np.flatnonzero(new)
-    after = np.append(first[1:], len(starts))
-    place = np.arange(len(starts)) - np.repeat(first, after - first)
-    hashes = wordhash.mixed(np.add.reduceat(hashes * wordhash.PLACES[place % 64], first))
-    return hashes, after - first, starts[first], np.searchsorted(first, firsts)
-
-
-def _longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The longest subsequence of ``pairs`` (ascending by the first) that ascends by the second too."""
-    tops, piles, back = [], [], [None] * len(pairs)
-    for k, (_, j) in enumerate(pairs):
-        at = bisect_left(tops, j)
-        if at == len(tops):
-            tops.append(j)
-            piles.append(k)
-        else:
-            tops[at], piles[at] = j, k
-        back[k] = piles[at - 1] if at else None
-    out, k = [], piles[-1] if piles else None
-    while k is not None:
-        out.append(pairs[k])
-        k = back[k]
-    return out[::-1]
-
-
-def patience(a: list[int], b: list[int]) -> list[int]:
-    """Indexes of ``b`` that a patience diff aligns with ``a``.
-
-    Lines that both sides have once are the anchors; equal lines before and
-    after them follow, and what lies between is aligned likewise.
-    """
-    matched, work = [], [(0, len(a), 0, len(b))]
-    while work:
-        i, m, j, n = work.pop()
-        while i < m and j < n and a[i] == b[j]:
-            matched.append(j)
-            i, j = i + 1, j + 1
-        while i < m and j < n and a[m - 1] == b[n - 1]:
-            m, n = m - 1, n - 1
-            matched.append(n)
-        if i == m or j == n:
-            continue
-        here, there = Counter(a[i:m]), Counter(b[j:n])
-        where = {x: k for k, x in enumerate(b[j:n], j) if there[x] == 1}
-        anchors = _longest_rising([(k, where[x]) for k, x in enumerate(a[i:m], i) if here[x] == 1 and x in where])
-        if anchors:
-            for (p, q), (r, s) in zip([(i, j), *anchors], [*anchors, (m, n)]):
-                work.append((p, r, q, s))
-    return matched
-
-
-def aligned(a: list[int], b: list[int]) -> list[int]:
-    """Indexes of ``b`` that align with ``a``, also where blocks stand in another order or repeat."""
-    known, left, out = set(a), list(range(len(b))), []
-    while left := [k for k in left if b[k] in known]:
-        found = patience(a, [b[k] for k in left])
-        if not found:  # no line is unique on both sides: begin with the first line left
-            found = patience(a[a.index(b[left[0]]) :], [b[k] for k in left])
-        taken = set(found)
-        out += [left[k] for k in taken]
-        left = [k for n, k in enumerate(left) if n not in taken]
+def keyed_runs(words: np.ndarray, firsts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """First word and key of all runs of ``size`` words within a text, given word hashes and each text's first word."""
+    at = np.flatnonzero(np.arange(len(words)) + size <= np.repeat(firsts[1:], np.diff(firsts)))
+    if not len(at):
+        return at, np.zeros(0, np.uint64)
+    part = min(KEY_WORDS, size)
+    parts = wordhash.joint_hashes(words, np.arange(len(words) - part + 1), part)
+    keys = parts[: len(words) - size + 1].copy()
+    for k in range(1, size - part + 1):
+        np.minimum(keys, parts[k : k + len(keys)], out=keys)
+    return at, keys[at]
+
+
+def key_filter(keys: DataFrame) -> np.ndarray:
+    """Bits that are set at the last ``FILTER_BITS`` bits of the keys that several documents have."""
+    held = keys.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    shared = held.where("first < last").select(F.col("hash").bitwiseAND((1 << FILTER_BITS) - 1).alias("place"))
+    bits = shared.groupBy(F.shiftright("place", 6).alias("at")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("bits")
+    ).toArrow()
+    out = np.zeros(1 << FILTER_BITS - 6, np.uint64)
+    out[bits["at"].to_numpy()] = bits["bits"].to_numpy().view(np.uint64)
     return out
 
 
-def document_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id`` with the hashes and lengths in words of its lines."""
+def marked_runs(words: np.ndarray, firsts: np.ndarray, size: int, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First word and hash of the runs whose key is marked in ``marks``."""
+    at, keys = keyed_runs(words, firsts, size)
+    place = keys & np.uint64((1 << FILTER_BITS) - 1)
+    at = at[marks[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1) == 1]
+    return at, wordhash.joint_hashes(words, at, size)
+
 
-    @F.arrow_udf("struct<hashes: array<long>, words: array<int>>")
-    def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def hashed_runs(docs: DataFrame, size: int, shared: Broadcast | None = None) -> DataFrame:
+    """A row for each document and key of its runs of ``size`` words, or hash of those whose key is ``shared``."""
+
+    @F.arrow_udf("array<long>")
+    def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             data, offsets = wordhash.buffer_of(texts)
-            parts = []
+            found, counts = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
             for a, b in wordhash.byte_blocks(offsets):
-                hashes, words, _, firsts = lines(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
-                firsts = firsts.astype(np.int32)
-                lists = [pa.array(hashes.view(np.int64)), pa.array(words.astype(np.int32))]
-                parts.append(pa.StructArray.from_arrays([pa.ListArray.from_arrays(firsts, x) for x in lists], names=["hashes", "words"]))
-            yield pa.concat_arrays(parts) if parts else pa.array([], parts_type)
-
-    parts_type = pa.struct([("hashes", pa.list_(pa.int64())), ("words", pa.list_(pa.int32()))])
-    return docs.select("doc_id", cut(F.coalesce("text", F.lit(""))).alias("l")).select("doc_id", "l.*")
-
-
-def repeated_lines(docs: DataFrame, rare: int) -> DataFrame:
-    """For each document that has some: its lines known from earlier documents.
-
-    ``places`` and ``hashes`` belong to aligned lines, ``common`` holds the
-    hashes of lines too common to be aligned.
-    """
-    held = stored(document_lines(docs), "lines")
-    long_lines = F.filter(F.arrays_zip("hashes", "words"), lambda x: x.words >= LINE_WORDS)
-    single = held.select("doc_id", F.explode(F.array_distinct(long_lines.hashes)).alias("hash"))
-    holders = single.groupBy("hash").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = stored(single.join(holders, "hash").where("doc_id > first"), "later")
-
-    partners = later.where(F.col("n") <= rare).select("doc_id", "first").distinct()
-    pairs = partners.join(held.select("doc_id", F.col("hashes").alias("b")), "doc_id").join(
-        held.select(F.col("doc_id").alias("first"), F.col("hashes").alias("a")), "first"
-    )
-
-    @F.arrow_udf("array<int>")
-    def align(a: pa.Array, b: pa.Array) -> pa.Array:
-        return pa.array([aligned(x.as_py(), y.as_py()) for x, y in zip(a, b)], pa.list_(pa.int32()))
+                part = data[offsets[a] : offsets[b]]
+                starts, ends, firsts = wordhash.word_spans(part, offsets[a : b + 1] - offsets[a], WORDS)
+                words = wordhash.span_hashes(part, starts, ends, VALUES)
+                at, hashes = marked_runs(words, firsts, size, shared.value) if shared else keyed_runs(words, firsts, size)
+                new = np.ones(len(at), bool)
+                new[1:] = (hashes[1:] != hashes[:-1]) | (np.diff(at) > 1)
+                found.append(hashes[new])
+                counts.append(np.diff(np.searchsorted(at[new], firsts)))
+            bounds = np.concatenate(counts).cumsum().astype(np.int32)
+            yield pa.ListArray.from_arrays(bounds, pa.array(np.concatenate(found).view(np.int64)))
 
-    places = pairs.select("doc_id", "b", F.explode(align("a", "b")).alias("place")).select(
-        "doc_id", F.struct("place", F.get("b", "place").alias("hash")).alias("line"), F.lit(None).cast("long").alias("common")
-    )
-    common = later.where(F.col("n") > rare).select("doc_id", F.lit(None).cast(places.schema["line"].dataType).alias("line"), F.col("hash").alias("common"))
-    return places.unionByName(common).groupBy("doc_id").agg(
-        F.collect_set("line").alias("line"), F.collect_set("common").alias("common")
-    ).select("doc_id", F.col("line.place").alias("places"), F.col("line.hash").alias("hashes"), "common")
+    return docs.select("doc_id", F.explode(find("text")).alias("hash"))
 
 
-def without_repeated_lines(docs: DataFrame, rare: int = RARE, block_words: int = BLOCK_WORDS) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """``docs`` with repeated passages deleted from ``text``, and ``n_lines`` and ``n_deleted``.
 
-    Earlier means a smaller ``doc_id``. Lines are equal but for the case of A-Z
-    and white space around them. A document that holds nothing new ends with an
-    empty text. Every row and column stays; columns with the two names are
-    replaced. NULL texts stay NULL and have no lines. Rows that repeat a
-    ``doc_id`` are one document, which never loses lines to itself; rows without
-    one stay as they are.
+    Earlier means a smaller ``doc_id``. Words are equal but for the case of A-Z,
+    whatever white space is between them. ``n_lines`` counts the lines with words,
+    ``n_deleted`` those of which no word is left. A document that holds nothing
+    new ends with an empty text. Every row and column stays; columns with the two
+    names are replaced. NULL texts stay NULL and have no lines. Rows that repeat a
+    ``doc_id`` are one document, which never loses words to itself; rows without
+    one stay as they are. ``block_words`` is 64 at most.
     """
     docs = docs.drop("n_lines", "n_deleted")
-    python_on_executors(docs.sparkSession)
-    known = repeated_lines(docs.where("doc_id is not null").select("doc_id", "text"), rare)
+    context = python_on_executors(docs.sparkSession)
+    texts = docs.where("doc_id is not null").select("doc_id", "text")
+    shared = context.broadcast(key_filter(hashed_runs(texts, block_words)))
+    earliest = hashed_runs(texts, block_words, shared).groupBy("hash").agg(F.min("doc_id").alias("__first"))
+    own = earliest.groupBy("__first").agg(F.collect_list("hash").alias("__own"))
 
     @F.arrow_udf("struct<text: string, n_lines: long, n_deleted: long>")
-    def delete(texts: pa.Array, places: pa.Array, hashes: pa.Array, common: pa.Array) -> pa.Array:
+    def delete(texts: pa.Array, named: pa.Array, own: pa.Array) -> pa.Array:
         data, offsets = wordhash.buffer_of(texts)
-        marked = pc.is_valid(places).to_numpy(zero_copy_only=False)
-        kept, n_lines, n_deleted = [], [np.zeros(0, np.int64)], np.zeros(len(texts), np.int64)
+        named = named.to_numpy(zero_copy_only=False)
+        changed, kept = np.zeros(len(texts), bool), []
+        n_lines, n_deleted = np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int64)
         for a, b in wordhash.byte_blocks(offsets):
             part, bounds = data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]
-            own, words, starts, firsts = lines(part, bounds)
-            n_lines.append(np.diff(firsts))
-            for i in np.flatnonzero(marked[a:b]):
+            starts, ends, firsts = wordhash.word_spans(part, bounds, WORDS)
+            new = np.ones(len(starts), bool)
+            new[1:] = np.diff(np.searchsorted(np.flatnonzero(part == 10), starts)) > 0
+            new[firsts[:-1][firsts[:-1] < len(starts)]] = True
+            n_lines[a:b] = np.diff(np.searchsorted(np.flatnonzero(new), firsts))
+            at, hashes = marked_runs(wordhash.span_hashes(part, starts, ends, VALUES), firsts, block_words, shared.value)
+            runs = np.searchsorted(at, firsts)
+            for i in np.flatnonzero((np.diff(runs) > 0) & named[a:b]):
+                known = at[runs[i] : runs[i + 1]] - firsts[i]
+                if own[a + i].is_valid:
+                    known = known[~np.isin(hashes[runs[i] : runs[i + 1]].view(np.int64), own[a + i].values.to_numpy())]
+                if not len(known):
+                    continue
                 mine = slice(firsts[i], firsts[i + 1])
-                marks = [np.array(m[a + i].as_py(), np.int64) for m in (places, hashes, common)]
-                ends = np.append(starts[mine], bounds[i + 1])
-                gaps = repeated_blocks(own[mine].view(np.int64), words[mine], *marks, block_words)
-                if gaps:
-                    n_deleted[a + i] = sum(q - p for p, q in gaps)
-                    cuts = [bounds[i], *(ends[k] for gap in gaps for k in gap), bounds[i + 1]]
-                    if n_deleted[a + i] == len(ends) - 1:
-                        cuts = []
-                    kept.append(b"".join(part[p:q].tobytes() for p, q in zip(cuts[::2], cuts[1::2])).decode())
-        shorter = pc.replace_with_mask(texts, pa.array(n_deleted > 0), pa.array(kept, texts.type))
-        columns = [shorter.cast(pa.string()), pa.array(np.concatenate(n_lines)), pa.array(n_deleted)]
+                n = firsts[i + 1] - firsts[i]
+                repeated = (np.bincount(known, minlength=n + 1) - np.bincount(known + block_words, minlength=n + 1)).cumsum()[:-1] > 0
+                changed[a + i] = True
+                n_deleted[a + i] = np.logical_and.reduceat(repeated, np.flatnonzero(new[mine])).sum()
+                turns = np.flatnonzero(np.diff(np.concatenate([[True], repeated, [True]])))
+                cuts = np.append(starts[mine], bounds[i + 1])[turns].tolist()
+                if not repeated[0]:
+                    cuts[0] = bounds[i]
+                kept.append(b"".join(part[p:q].tobytes() for p, q in zip(cuts[::2], cuts[1::2])).decode())
+        shorter = pc.replace_with_mask(texts, pa.array(changed), pa.array(kept, texts.type))
+        columns = [shorter.cast(pa.string()), pa.array(n_lines), pa.array(n_deleted)]
         return pa.StructArray.from_arrays(columns, names=["text", "n_lines", "n_deleted"])
 
-    marked = docs.join(known.withColumnRenamed("doc_id", "__known"), F.col("doc_id") == F.col("__known"), "left")
-    done = marked.withColumn("__done", delete("text", "places", "hashes", "common"))
+    done = docs.join(own, F.col("doc_id") == F.col("__first"), "left").withColumn(
+        "__done", delete("text", F.col("doc_id").isNotNull(), "__own")
+    )
     kept = [F.col("__done.text").alias("text") if c == "text" else F.col(c) for c in docs.columns]
     return done.select(*kept, "__done.n_lines", "__done.n_deleted")
 
 
-def repeated_blocks(
-    own: np.ndarray, words: np.ndarray, places: np.ndarray, hashes: np.ndarray, common: np.ndarray, least: int
-) -> list[tuple[int, int]]:
-    """Ranges of a document's lines to delete: known from earlier documents, and ``least`` words together.
-
-    Lines too short to be looked for count as known where all around them are.
-    """
-    repeated = np.isin(own, common)
-    here = places < len(own)
-    places, hashes = places[here], hashes[here]
-    repeated[places[own[places] == hashes]] = True
-    at = np.flatnonzero(repeated)
-    longer = np.concatenate([[0], np.cumsum(~repeated & (words >= LINE_WORDS))])
-    for p, q in zip(at[:-1], at[1:]):
-        if q > p + 1 and longer[p] == longer[q]:
-            repeated[p:q] = True
-    turns = np.flatnonzero(np.diff(np.concatenate([[False], repeated, [False]]).astype(np.int8)))
-    found = zip(turns[::2].tolist(), turns[1::2].tolist())
-    return [(p, q) for p, q in found if words[p:q][np.unique(own[p:q], return_index=True)[1]].sum() >= least]
-
-
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the passages that an earlier document has already."""
     docs = corpus_table(spark, folder, "documents")

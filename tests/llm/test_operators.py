@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from dossier.llm import chat_format, main_text, near_copies, packing, toxicity, warc_revisits
 from dossier.llm.decontamination import contamination, decontaminate
 from dossier.llm.exact_copies import exact_copies
-from dossier.llm.line_dedup import aligned, without_repeated_lines
+from dossier.llm.line_dedup import without_repeated_lines
 from dossier.llm.packing import pack
 from dossier.llm.token_counts import tokenizer_json, with_token_counts
 
@@ -150,10 +150,23 @@ def test_line_dedup_keeps_the_earliest(spark, docs):
     assert without_repeated_lines(docs.limit(0)).count() == 0
 
 
-def test_alignment_of_moved_and_repeated_blocks():
-    assert sorted(aligned([1, 2, 3, 9, 4, 5], [4, 5, 7, 1, 2, 3])) == [0, 1, 3, 4, 5]
-    assert sorted(aligned([1, 1, 1], [1, 8, 1])) == [0, 2]
-    assert aligned([], [1]) == aligned([1], []) == []
+def test_line_dedup_deletes_whole_passages(spark):
+    """Every word of a run of 20 words or more that an earlier document has, and no other word."""
+    rng = np.random.default_rng(5)
+    shared = [prose(1000 + i, int(rng.integers(20, 60))) for i in range(150)]
+    texts = [f"{prose(2000 + i, 30)} a{i} {s} b{i} {prose(3000 + i, 30)}" for i, s in enumerate(shared)]
+    again = [f"{prose(4000 + i, 25)} c{i} {s} d{i} {prose(5000 + i, 25)}" for i, s in enumerate(shared)]
+    got = by_id(without_repeated_lines(spark.createDataFrame(list(enumerate(texts + again)), "doc_id int, text string")))
+    assert [got[i].text for i in range(150)] == texts
+    assert [got[150 + i].text for i in range(150)] == [t.replace(s + " ", "") for t, s in zip(again, shared)]
+
+
+def test_line_dedup_of_moved_and_repeated_blocks(spark):
+    one, two, three = prose(11, 25), prose(12, 30), prose(13, 40)
+    texts = [f"{one}\n{two}\nend", f"{two}\nnew\n{one}\n{two}\n{three}\n{three}"]
+    got = by_id(without_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")))
+    assert got[0].text == texts[0] and got[1].text == f"new\n{three}\n{three}"
+    assert (got[1].n_lines, got[1].n_deleted) == (6, 3)
 
 
 def test_toxicity_on_held_out_rows(spark, data_dir):
