@@ -161,6 +161,15 @@ def test_line_dedup_deletes_whole_passages(spark):
     assert [got[150 + i].text for i in range(150)] == [t.replace(s + " ", "") for t, s in zip(again, shared)]
 
 
+@pytest.mark.parametrize("holders", [2, 100, 101, 130])
+def test_line_dedup_of_short_lines_at_any_number_of_holders(spark, holders):
+    notice = "\n".join(" ".join(f"n{i}x{k}" for k in range(3)) for i in range(17))
+    texts = [f"{prose(6000 + i, 30)} a{i}\n{notice}\nb{i} {prose(7000 + i, 30)}" for i in range(holders)]
+    got = by_id(without_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")))
+    assert got[0].text == texts[0]
+    assert all(got[i].text == texts[i].replace(notice + "\n", "") and got[i].n_deleted == 17 for i in range(1, holders))
+
+
 def test_line_dedup_of_moved_and_repeated_blocks(spark):
     one, two, three = prose(11, 25), prose(12, 30), prose(13, 40)
     texts = [f"{one}\n{two}\nend", f"{two}\nnew\n{one}\n{two}\n{three}\n{three}"]
