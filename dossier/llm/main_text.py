@@ -5,7 +5,8 @@ long, punctuated texts. For each path of a page, the length and the punctuation
 of its blocks are summed and divided by their number; both ratios are smoothed
 over neighbouring blocks and fused into one weight. Paths whose weight comes
 near the page's largest are content, and so is whatever else stands in the
-element that holds most of them (headings, lists, short paragraphs). Elements
+element that holds them all (headings, lists, short paragraphs). Where only the
+page's body does, headings and what stands beside each of them are. Elements
 that are no article by their tag, class, id or role never take part.
 """
 
@@ -15,6 +16,7 @@ import html
 import re
 from collections import defaultdict
 from dataclasses import dataclass
+from os.path import commonprefix
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -152,11 +154,21 @@ def content(found: list[Block]) -> list[Block]:
         weights[b.path] += length * (1 + marks) / sums[b.path][0]
     least = THRESHOLD * max(weights.values())
     chosen = {p for p, w in weights.items() if w >= least}
-    main = max(chosen, key=lambda p: (sums[p][1], weights[p]))
-    holder = next((main[: k + 1] for k, t in enumerate(main) if t in CONTENT), main[:-1])
-    if len(holder) <= 2 and not CONTENT & set(holder):  # the page's body holds everything
-        return [b for b in found if b.path in chosen or b.path[-1:] in (("h1",), ("h2",), ("h3",))]
-    return [b for b in found if b.path[: len(holder)] == holder]
+    # The article element of each chosen path, or else the element that holds its blocks.
+    holders = {next((p[: k + 1] for k, t in enumerate(p) if t in CONTENT), p[:-1]) for p in chosen}
+    common = commonprefix(list(holders))
+    in_body = not below_body(common)
+    holders = {h for h in holders if below_body(h)} if in_body else {common}
+    return [
+        b
+        for b in found
+        if b.path in chosen or any(b.path[: len(h)] == h for h in holders) or in_body and b.path[-1:] in (("h1",), ("h2",), ("h3",))
+    ]
+
+
+def below_body(path: tuple[str, ...]) -> bool:
+    """Whether an element is less than the page's body, which holds everything."""
+    return len(path) > 2 or bool(CONTENT & set(path))
 
 
 def main_text(page: str | None) -> str:

@@ -231,6 +231,16 @@ def test_main_text(spark):
     assert [r.text for r in main_text.with_main_text(pages).orderBy("page_id").collect()] == ["", "", "", "a < b <i"]
 
 
+def test_main_text_of_a_page_without_an_article_element():
+    intro = "An introduction, which is long enough, with marks, to count as text."
+    long = "<p>A longer paragraph, with many words, some commas, and a full stop at its end.</p>" * 3
+    page = "<html><body><div class=nav><p>Home</p></div>{}</body></html>"
+    nested = main_text.main_text(page.format(f"<div><h1>Headline</h1><p>{intro}</p><div>{long}<ul><li>item</ul></div></div>"))
+    assert nested.split("\n")[:2] == ["Headline", intro] and nested.endswith("\nitem") and nested.count("longer") == 3
+    apart = main_text.main_text(page.format(f"<h1>Headline</h1><p>{intro}</p><div><div>{long}<ul><li>item</ul></div></div>"))
+    assert apart == nested
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     ok, same = "HTTP/1.1 200 OK\r\nETag: \"{}\"\r\nServer: s\r\nDate: old\r\n", "HTTP/1.1 304 Not Modified\r\nETag: W/\"{}\"\r\nDate: new\r\nServer: t\r\n"
     rows = [
