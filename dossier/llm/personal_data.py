@@ -418,5 +418,6 @@ def personal_data_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = with_personal_data(corpus_table(spark, folder, "documents").select("doc_id", "text"), trained(examples()))
     listed = lambda found: F.array_join(F.transform(found, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
     base = F.filter("personal_data", lambda f: f["exact"])
-    counts = [F.size(F.filter(base, lambda f, kind=kind: f["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    kinds = F.transform(base, lambda f: f["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
     return docs.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("personal_data")).alias("spans"))

@@ -1,12 +1,15 @@
 """Personal data: the exact patterns against plain regular expressions, the field on examples it hasn't seen."""
 
+import hashlib
 import re
 
 import pyarrow as pa
 import pytest
 
 from dossier.llm import wordhash
-from dossier.llm.personal_data import KINDS, Words, examples, trained, with_personal_data, without_personal_data
+from dossier.llm.personal_data import (
+    KINDS, Words, examples, personal_data_of_documents, trained, with_personal_data, without_personal_data,
+)
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -77,3 +80,13 @@ def test_field_on_unseen_examples(field):
         spans = field.spans(data, words) if len(words.starts) else []
         right += ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans) == wanted
     assert right >= 0.97 * len(table)
+
+
+def test_documents_of_a_folder(spark, tmp_path):
+    spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    for row in personal_data_of_documents(spark, str(tmp_path)).collect():
+        wanted = expected(TEXTS[row.doc_id] or "")
+        listed = [":".join(map(str, f)) for f in wanted]
+        assert [row.n_email, row.n_ip, row.n_card, row.n_phone] == [sum(f[0] == k for f in wanted) for k in KINDS]
+        assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
+        assert set(listed) <= set(row.spans.split(",")) or not listed
