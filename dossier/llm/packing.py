@@ -230,4 +230,6 @@ def openings(encoded: DataFrame, shares: dict[str | None, float] | None) -> Data
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where every token of the corpus lies in the training sequences, with a checksum of each piece."""
     pieces = pack(corpus_table(spark, folder, "documents"), tokenizer_json(TOKENIZER))
-    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "source"
+    )
