@@ -11,22 +11,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from dossier import schemas
-from dossier.functions.addresses import address_tokens, parsed_address
+from dossier.functions.addresses import PARSED_FIELDS, address_tokens, parsed_address
 
 
 class InvalidRows(ValueError):
     """A table holds a row that breaks its grammar."""
 
 
-def _parsed_cols(column: str):
-    p = parsed_address(F.col(column))
-    return [p["number"].alias("number"), p["road"].alias("road"),
-            p["city"].alias("city"), p["country"].alias("country"), p["valid"].alias("valid")]
-
-
 def with_parsed_fields(df: DataFrame, column: str = "address") -> DataFrame:
-    """Append ``number, road, city, country, valid``; invalid rows get four NULLs."""
-    return df.select(*[F.col(f"`{c}`") for c in df.columns], *_parsed_cols(column))
+    """Append ``number, road, city, country, valid``; invalid rows get four NULLs.
+
+    The record is parsed into an array of one, which is then laid out in columns:
+    otherwise Spark copies the whole parser into every use of a field.
+    """
+    names = [*PARSED_FIELDS, "valid"]
+    rows = df.select(*[F.col(f"`{c}`") for c in df.columns], F.inline(F.array(parsed_address(F.col(column)))).alias(*[f"__{n}" for n in names]))
+    return rows.select(*[F.col(f"`{c}`") for c in df.columns if c not in names], *[F.col(f"__{n}").alias(n) for n in names])
 
 
 def first_offending(df: DataFrame, bad) -> dict | None:

@@ -1,4 +1,6 @@
-"""Connected components by alternating large-star and small-star steps.
+"""Connected components and distances in graphs of any size.
+
+Components are found by alternating large-star and small-star steps.
 
 Every step replaces edges by stars: a large star links a node's larger
 neighbours, a small star its smaller neighbours and itself, to the smallest
@@ -48,3 +50,35 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
         seen = state
     leaves = edges.select(F.col("b").alias("node"), F.col("a").alias("component"))
     return leaves.unionByName(edges.select(F.col("a").alias("node"), F.col("a").alias("component")).distinct())
+
+
+def nearest_sources(members: DataFrame, sources: DataFrame, node: str, group: str) -> DataFrame:
+    """``(node, steps, nearest)`` for every node from which a source can be reached.
+
+    ``members`` says which nodes belong to which groups; members of one group
+    are one step apart. ``steps`` is the smallest number of steps to a row of
+    ``sources`` (0 for a source itself) and ``nearest`` the smallest source at that
+    distance. Repeated rows change nothing; NULL nodes and groups link nobody.
+
+    The search spreads from all sources at once, one step a round, and carries the
+    nearest source along, so a round's work follows from the nodes it reaches first.
+    A round's neighbours lie at most one step nearer or farther, so only the last two
+    rounds are compared with it. What a large group's rows are joined with is stored
+    before, which lets Spark split them.
+    """
+    pairs = stored(members.where(F.col(node).isNotNull() & F.col(group).isNotNull()).select(node, group).distinct(), "members")
+    shared = stored(pairs.groupBy(group).count().where("count > 1").select(group), "groups")
+    links = stored(pairs.join(shared, group), "links")
+    first = sources.where(F.col(node).isNotNull()).select(node).distinct()
+    newest = stored(first.select(node, F.lit(0).alias("steps"), F.col(node).alias("nearest")), "reached")
+    reached, before, steps = newest, newest.limit(0), 0
+    while not newest.isEmpty():
+        steps += 1
+        met = stored(links.join(newest, node).groupBy(group).agg(F.min("nearest").alias("nearest")), "met")
+        around = links.join(met, group).groupBy(node).agg(F.min("nearest").alias("nearest"))
+        known = newest.select(node).unionByName(before.select(node))
+        before, newest = newest, stored(
+            around.join(known, node, "left_anti").select(node, F.lit(steps).alias("steps"), "nearest"), "reached"
+        )
+        reached = reached.unionByName(newest)
+    return reached

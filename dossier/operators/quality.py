@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, functions as F
 def orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """Child rows whose key is NULL or equals no parent key exactly.
 
-    The parent side is reduced to its distinct keys first; the anti join keeps
-    the child side whole, and adaptive execution can split a hot child key.
+    The anti join takes the parents' keys as they are, repeats included: Spark splits
+    the rows of a hot child key only if neither side was aggregated for the join.
     """
-    keys = parents.select(key).where(F.col(key).isNotNull()).distinct()
+    keys = parents.select(key).where(F.col(key).isNotNull())
     return children.join(keys, on=key, how="left_anti").select(*children.columns)
 
 

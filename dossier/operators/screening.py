@@ -65,13 +65,13 @@ def sized_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFram
 def watchlist_hits(addresses: DataFrame, watchlist: DataFrame, country: str = "country") -> DataFrame:
     """Pair parsed address rows with the watchlist entries their country matches.
 
-    Adds ``watchCountry`` and ``tier``. The watchlist is broadcast when its
+    Adds ``watchCountry`` and the watchlist's other columns. The watchlist is broadcast when its
     size is checked to be small, so the address table is not shuffled.
     """
     wl = watchlist.select(
         country_key(F.col("country")).alias("__wkey"),
         F.col("country").alias("watchCountry"),
-        F.col("tier"),
+        *[c for c in watchlist.columns if c != "country"],
     )
     wl = sized_broadcast(wl)
     return addresses.join(wl, country_key(F.col(country)) == F.col("__wkey"), "inner").drop("__wkey")

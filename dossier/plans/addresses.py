@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from dossier.functions.countries import country_key
+from dossier.functions.countries import SCREENED_COUNTRY, country_key, country_matches
 from dossier.functions.freetext import free_text_address
 from dossier.operators import addresses as ops
-from dossier.operators.graph import connected_components
+from dossier.operators.graph import connected_components, nearest_sources
 from dossier.session import scratch_path
 from dossier.sources import stages, tables
 
@@ -117,6 +117,23 @@ def linked_customer_groups_at(spark: SparkSession, folder: str) -> DataFrame:
     return linked_customer_groups(tables.addresses_text(spark, folder))
 
 
+def risk_distance(addresses: DataFrame, country: str = SCREENED_COUNTRY) -> DataFrame:
+    """How many shared addresses lie between each customer id and the nearest one with an address in ``country``.
+
+    ``addresses`` holds parsed address rows. Two ids are linked when an address of each
+    has exactly the same text. ``nearestId`` is the smallest id with the fewest
+    links. Ids from which no such id can be reached are left out.
+    """
+    flagged = addresses.where(country_matches(F.col("country"), country))
+    found = nearest_sources(addresses, flagged, "customerId", "address")
+    return found.withColumnRenamed("nearest", "nearestId")
+
+
+def risk_distance_at(spark: SparkSession, folder: str) -> DataFrame:
+    """For each customer id, the links to the nearest one with an address in the British Virgin Islands."""
+    return risk_distance(_parsed(spark, folder))
+
+
 def free_text_addresses(df: DataFrame, column: str = "address") -> DataFrame:
     """Append ``number, road, city, country`` parsed leniently from free text."""
     p = free_text_address(F.col(column))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dossier.plans import addresses, documents, feeds, jobs, profiling, quality, records, screening
+from dossier.plans import addresses, documents, feeds, history, jobs, parties, profiling, quality, records, screening
 
 QUERIES = {
     "customer_accounts": documents.customer_accounts_at,
@@ -72,4 +72,11 @@ QUERIES = {
     "customer_risk_score": screening.customer_risk_score_at,
     "input_quality_report": quality.input_quality_report_at,
     "address_history": feeds.address_history_at,
+    "risk_distance": addresses.risk_distance_at,
+    "party_screening": parties.party_screening_at,
+    "entity_documents": parties.entity_documents_at,
+    "balance_history": history.balance_history_at,
+    "exposure_periods": history.exposure_periods_at,
+    "daily_changes": history.daily_changes_at,
+    "peer_balance_outliers": screening.peer_balance_outliers_at,
 }

@@ -89,6 +89,11 @@ ADDRESS_FEED = T.StructType(
     ]
 )
 
+# A person as an outside source lists them, without a customer id.
+PARTY = T.StructType(
+    [T.StructField("partyId", T.LongType()), T.StructField("fullName", S), T.StructField("address", S)]
+)
+
 WATCHLIST = T.StructType(
     [
         T.StructField("country", S),
