@@ -72,6 +72,7 @@ QUERIES = {
     "customer_risk_score": screening.customer_risk_score_at,
     "input_quality_report": quality.input_quality_report_at,
     "address_history": feeds.address_history_at,
+    "document_changes": feeds.document_changes_at,
     "risk_distance": addresses.risk_distance_at,
     "party_screening": parties.party_screening_at,
     "entity_documents": parties.entity_documents_at,

@@ -11,18 +11,16 @@ the files of finished batches only) or, where one batch feeds several
 tables, ``foreachBatch`` writing each batch to a folder named by its batch id:
 a replayed batch overwrites its own folder.
 
-Tables that are merged into (account state, address state, per-customer
-totals) are kept as a :class:`ChangeLog`: a base snapshot plus one folder of
-changed rows per micro-batch. A batch reads the current rows of the keys it
-touches only, merges its messages into them and appends the result, so its
-writes grow with the batch, not with the table. Every ``compact_every``
-batches the log is folded into a new base snapshot. Because merges keep the
-latest message per key, replaying a batch after a stop recomputes exactly the
-same rows.
+Merged tables are kept as they come: the table that the first start was given,
+and each batch's valid messages. Reading the current state takes the latest
+message of each key, so replaying a batch after a stop changes nothing, and a
+batch writes no more than its messages. To begin anew once there are many
+of them, start a job in a fresh folder with the state read from the old one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
@@ -32,7 +30,6 @@ from dossier import schemas
 from dossier.operators import changes as ch
 from dossier.operators.screening import watchlist_hits
 from dossier.sources import stages
-from dossier.sources.changelog import ChangeLog, ensure_base
 from dossier.streaming.sources import feed_stream, once_per_message
 
 CHECKPOINT = "_checkpoint"
@@ -47,6 +44,12 @@ def _start(writer, root: str, available_now: bool, processing_time: str | None)
     return writer.start()
 
 
+def seed(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> None:
+    """Store ``build()`` at ``path`` unless an earlier start did."""
+    if not stages.is_complete(spark, path):
+        stages.write_stage(build(), path)
+
+
 def _snapshot_before(spark: SparkSession, root: str, batch_id: int) -> str:
     """The newest complete snapshot numbered at most ``batch_id``."""
     for v, path in reversed(stages.versions(spark, root)):
@@ -83,19 +86,9 @@ class FeedPaths:
         return self._sub("quarantine")
 
     @property
-    def accounts(self) -> str:
-        """The merged account table (change log)."""
-        return self._sub("accounts")
-
-    @property
-    def totals(self) -> str:
-        """Per-customer totals (base plus deltas)."""
-        return self._sub("totals")
-
-    @property
-    def addresses(self) -> str:
-        """The merged address table (change log)."""
-        return self._sub("addresses")
+    def initial(self) -> str:
+        """The table that messages are merged into, as it was at the first start."""
+        return self._sub("initial")
 
     @property
     def windows(self) -> str:
@@ -173,138 +166,62 @@ TOTALS = T.StructType(
 )
 
 
-def _totals_delta(old: DataFrame, new: DataFrame) -> DataFrame:
-    o = old.where("present").select("customerId", F.lit(-1).cast("long").alias("n"), (-F.col("balance")).alias("b"))
-    n = new.where("present").select("customerId", F.lit(1).cast("long").alias("n"), F.col("balance").alias("b"))
-    u = o.unionByName(n).where(F.col("customerId").isNotNull())
-    return u.groupBy("customerId").agg(F.sum("n").cast("long").alias("accounts"),
-                                       F.sum("b").cast("long").alias("totalBalance"))
-
-
-def _sum_totals(parts: list[DataFrame]) -> DataFrame:
-    u = parts[0]
-    for part in parts[1:]:
-        u = u.unionByName(part)
-    return u.groupBy("customerId").agg(
-        F.sum("accounts").cast("long").alias("accounts"), F.sum("totalBalance").cast("long").alias("totalBalance")
-    )
-
-
-@dataclass
-class TotalsLog:
-    """Per-customer totals as a base snapshot plus per-batch deltas (added up on read)."""
-
-    root: str
-
-    @property
-    def base(self) -> str:
-        return f"{self.root.rstrip('/')}/base"
-
-    @property
-    def deltas(self) -> str:
-        return f"{self.root.rstrip('/')}/deltas"
-
-    def _sum(self, spark: SparkSession, stop: int | None) -> DataFrame:
-        v, path = (None, None)
-        for ver, p in reversed(stages.versions(spark, self.base)):
-            if (stop is None or ver <= stop) and stages.is_complete(spark, p):
-                v, path = ver, p
-                break
-        if path is None:
-            raise stages.IncompleteStage(f"no totals snapshot under {self.base}")
-        parts = [spark.read.parquet(path)]
-        parts += [spark.read.parquet(p) for b, p in stages.batches(spark, self.deltas)
-                  if b >= v and (stop is None or b < stop)]
-        return _sum_totals(parts).where(F.col("accounts") > 0)
-
-    def compact(self, spark: SparkSession, batch_id: int) -> None:
-        stages.publish_version(self._sum(spark, batch_id + 1), self.base, batch_id + 1)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        return self._sum(spark, None)
-
-
 def run_account_merge(
     spark: SparkSession, feed_path: str, initial_accounts: DataFrame, root: str,
-    available_now: bool = True, max_files_per_trigger: int | None = None,
-    processing_time: str | None = None, compact_every: int = 20, buckets: int = 16,
+    available_now: bool = True, max_files_per_trigger: int | None = None, processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Merge the account feed into the stored account table and per-customer totals.
+    """Merge the account feed into an account table and its per-customer totals.
 
-    ``initial_accounts`` holds typed ``(customerId, accountId, balance)`` rows;
-    it seeds the base snapshot on the first start only. Each batch reads the
-    current rows of the accounts it touches, merges, appends them to the
-    account log and appends per-customer deltas to the totals log. Invalid
-    messages are written to ``root/quarantine`` and otherwise ignored.
+    ``initial_accounts`` holds typed ``(customerId, accountId, balance)`` rows,
+    used on the first start only. Each batch appends its valid messages to
+    ``root/valid`` and the others to ``root/quarantine``. Redelivered copies
+    never change the latest message of an account, so they need no state.
     """
     p = FeedPaths(root)
-    accounts = ChangeLog(p.accounts, "accountId", buckets=buckets)
-    totals = TotalsLog(p.totals)
-    accounts.seed(spark, lambda: ch.initial_account_state(initial_accounts))
-    ensure_base(spark, totals.base, lambda: ch.customer_totals(ch.live_accounts(accounts.read(spark))))
-    # No de-duplication state: merging keeps the latest message per account,
-    # so a redelivered copy changes nothing, however late it comes.
+    seed(spark, p.initial, lambda: ch.initial_account_state(initial_accounts))
     s = feed_stream(spark, feed_path, schemas.ACCOUNT_FEED, max_files_per_trigger)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        stages.write_batch(ch.valid_account_changes(batch), p.valid, batch_id)
         stages.write_batch(ch.invalid_account_changes(batch), p.quarantine, batch_id)
-        changes = ch.valid_account_changes(batch)
-        keys = changes.select("accountId").distinct()
-        old = accounts.current(spark, keys, batch_id).persist()
-        merged = ch.merge_account_changes(old, changes).persist()
-        accounts.append(merged, batch_id)
-        stages.write_batch(_totals_delta(old, merged), totals.deltas, batch_id)
-        if (batch_id + 1) % compact_every == 0:
-            accounts.compact(spark, batch_id)
-            totals.compact(spark, batch_id)
-        merged.unpersist()
-        old.unpersist()
-        batch.unpersist()
 
     return _start(s.writeStream.foreachBatch(each), root, available_now, processing_time)
 
 
 def merged_accounts(spark: SparkSession, root: str) -> DataFrame:
-    """The account table after the merge: ``accountId, customerId, balance, lastEventTime``."""
-    return ch.live_accounts(ChangeLog(FeedPaths(root).accounts, "accountId").read(spark))
+    """The account table after all batches so far: ``accountId, customerId, balance, lastEventTime``."""
+    p = FeedPaths(root)
+    changes = stages.read_batches(spark, p.valid, VALID_ACCOUNT_MESSAGE)
+    return ch.live_accounts(ch.merge_account_changes(stages.read_stage(spark, p.initial), changes))
 
 
 def merged_totals(spark: SparkSession, root: str) -> DataFrame:
-    return schemas.conform(TotalsLog(FeedPaths(root).totals).read(spark), TOTALS)
+    """Accounts and total balance of each customer after all batches so far."""
+    return schemas.conform(ch.customer_totals(merged_accounts(spark, root)), TOTALS)
 
 
 # ---------------------------------------------------------- address merge
 
-
 def run_address_merge(
     spark: SparkSession, feed_path: str, initial_addresses: DataFrame, root: str,
-    available_now: bool = True, max_files_per_trigger: int | None = None,
-    processing_time: str | None = None, compact_every: int = 20, buckets: int = 16,
+    available_now: bool = True, max_files_per_trigger: int | None = None, processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Merge the address feed into the stored address table; quarantine malformed messages."""
+    """Merge the address feed into an address table, as :func:`run_account_merge` does accounts."""
     p = FeedPaths(root)
-    addresses = ChangeLog(p.addresses, "addressId", buckets=buckets)
-    addresses.seed(spark, lambda: ch.initial_address_state(initial_addresses))
+    seed(spark, p.initial, lambda: ch.initial_address_state(initial_addresses))
     s = feed_stream(spark, feed_path, schemas.ADDRESS_FEED, max_files_per_trigger)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        stages.write_batch(ch.valid_address_changes(batch), p.valid, batch_id)
         stages.write_batch(ch.invalid_address_changes(batch), p.quarantine, batch_id)
-        changes = ch.valid_address_changes(batch)
-        keys = changes.select("addressId").distinct()
-        addresses.append(ch.merge_address_changes(addresses.current(spark, keys, batch_id), changes), batch_id)
-        if (batch_id + 1) % compact_every == 0:
-            addresses.compact(spark, batch_id)
-        batch.unpersist()
 
     return _start(s.writeStream.foreachBatch(each), root, available_now, processing_time)
 
 
 def merged_addresses(spark: SparkSession, root: str) -> DataFrame:
-    return ChangeLog(FeedPaths(root).addresses, "addressId").read(spark).select(
-        "addressId", "customerId", "address"
-    )
+    p = FeedPaths(root)
+    changes = stages.read_batches(spark, p.valid, schemas.ADDRESS_FEED)
+    return ch.merge_address_changes(stages.read_stage(spark, p.initial), changes).select("addressId", "customerId", "address")
 
 
 # ---------------------------------------------------------- window counts
@@ -333,7 +250,8 @@ def run_window_counts(
     is appended once to ``root/closed``.
     """
     p = FeedPaths(root)
-    ensure_base(spark, p.windows, lambda: spark.createDataFrame([], WINDOWS))
+    if stages.latest_version(spark, p.windows) is None:
+        stages.publish_version(spark.createDataFrame([], WINDOWS), p.windows, 0)
     s = once_per_message(feed_stream(spark, feed_path, schemas.ACCOUNT_FEED, max_files_per_trigger))
 
     def each(batch: DataFrame, batch_id: int) -> None:

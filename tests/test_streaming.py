@@ -6,9 +6,11 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from dossier import schemas
 from dossier.operators import changes as ch
+from dossier.operators.addresses import parse_address_records
 from dossier.plans import feeds
-from dossier.plans.documents import typed_accounts
+from dossier.plans.documents import customer_accounts, customer_documents, typed_accounts
 from dossier.sources import stages, tables
 from dossier.streaming import feeds as sf
 from dossier.streaming.sources import feed_stream, once_per_message
@@ -93,9 +95,6 @@ def test_validation_quarantines_each_invalid_message_once(spark, folder, pieces,
 
 
 def test_refresh_equals_recomputation_over_final_states(spark, data_dir):
-    from dossier.operators.addresses import parse_address_records
-    from dossier.plans.documents import customer_accounts, customer_documents
-
     for sub in ("sf0.001", "odd"):
         folder = os.path.join(data_dir, sub)
         if not os.path.isdir(folder):
@@ -109,18 +108,6 @@ def test_refresh_equals_recomputation_over_final_states(spark, data_dir):
         assert compare.same(got, want), compare.diff(got, want)
 
 
-def test_merge_with_compaction_equals_one_pass(spark, folder, pieces, tmp_out):
-    initial = typed_accounts(tables.accounts_text(spark, folder))
-    q = sf.run_account_merge(spark, pieces, initial, tmp_out, max_files_per_trigger=1, compact_every=2)
-    q.awaitTermination()
-    assert q.exception() is None
-    bases = [v for v, _ in stages.versions(spark, f"{tmp_out}/accounts/base")]
-    assert bases == [0, 2, 4]
-    assert compare.same(sf.merged_accounts(spark, tmp_out).collect(), _batch_state(spark, folder).collect())
-    totals = ch.customer_totals(_batch_state(spark, folder))
-    assert compare.same(sf.merged_totals(spark, tmp_out).collect(), totals.collect())
-
-
 def test_address_merge_equals_one_pass(spark, folder, tmp_out):
     q = sf.run_address_merge(spark, tables.table_path(folder, "address_feed"), tables.addresses_text(spark, folder),
                              tmp_out)
@@ -129,45 +116,54 @@ def test_address_merge_equals_one_pass(spark, folder, tmp_out):
     assert compare.same(sf.merged_addresses(spark, tmp_out).collect(), want.collect())
 
 
-def test_refresh_writes_only_changed_customers(spark, tmp_out):
-    from dossier.operators.addresses import parse_address_records
-    from dossier.plans.documents import customer_accounts, customer_documents
-    from dossier.sources.changelog import ChangeLog
-
-    # Made-up customers, accounts and addresses for the test.
-    cust = spark.createDataFrame([("C1", "Ada", "Ng"), ("C2", "Bo", "Li"), ("C3", "Cy", "Oz")],
+def test_refresh_keeps_untouched_documents(spark, tmp_out):
+    # Made-up customers, accounts and addresses for the test; the stored text of C1 shows that it isn't built anew.
+    cust = spark.createDataFrame([("C1", "Ada", "Ng"), ("C2", "Bo", "Li"), ("C3", "Cy", "Oz"), (None, "Di", "Wu")],
                                  "customerId string, forename string, surname string")
     acc0 = spark.createDataFrame([("C1", "A1", 5), ("C2", "A2", 7), ("C3", "A3", 9)],
                                  "customerId string, accountId string, balance bigint")
-    acc1 = spark.createDataFrame([("C1", "A1", 5), ("C3", "A2", 7), ("C3", "A3", 9)], acc0.schema)
+    acc1 = spark.createDataFrame([("C1", "A1", 6), ("C3", "A2", 7), ("C3", "A3", 1)], acc0.schema)
     adr = spark.createDataFrame([("D1", "C1", "1, A, B, C")], "addressId string, customerId string, address string")
-    log = ChangeLog(tmp_out, "customerId", unique=False)
-    docs0 = customer_documents(customer_accounts(cust, acc0), parse_address_records(adr))
-    log.seed(spark, lambda: docs0)
-    touched = spark.createDataFrame([("A2",)], "accountId string")
-    b = feeds.refresh_documents(spark, tmp_out, cust, acc0, acc1, touched, adr, adr, spark.createDataFrame([], "addressId string"))
-    written = sorted(r.customerId for r in spark.read.parquet(f"{tmp_out}/changes/batch={b:012d}").collect())
-    assert written == ["C2", "C3"]
-    want = customer_documents(customer_accounts(cust, acc1), parse_address_records(adr))
-    assert compare.same(log.read(spark).collect(), want.collect())
-
-
-def test_change_log_lookup_reads_only_touched_buckets(spark, tmp_out):
-    from dossier.sources.changelog import ChangeLog
-
-    rows = spark.range(2000).select(F.format_string("K%05d", "id").alias("k"), F.col("id").alias("v"))
-    log = ChangeLog(tmp_out, "k", buckets=16)
-    log.seed(spark, lambda: rows)
-    keys = spark.createDataFrame([("K00007",), ("K01234",)], "k string")
-    current = log.current(spark, keys, 0)
-    plan = current._jdf.queryExecution().executedPlan().toString()
-    import re
-
-    assert re.search(r"PartitionFilters: \[[^\]]*__bucket#\d+ IN \(", plan), plan
-    assert sorted((r.k, r.v) for r in current.collect()) == [("K00007", 7), ("K01234", 1234)]
-    log.append(spark.createDataFrame([("K00007", 70)], "k string, v long"), 0)
-    assert dict((r.k, r.v) for r in log.read(spark).where("k IN ('K00007', 'K00008')").collect()) == {
-        "K00007": 70, "K00008": 8}
+    docs = customer_documents(customer_accounts(cust, acc0), parse_address_records(adr))
+    stages.publish_version(docs, tmp_out, 0)
+    touched = spark.createDataFrame([("C2",), ("C3",)], "customerId string")
+    assert feeds.refresh_documents(spark, tmp_out, cust, acc1, adr, touched) == 1
+    got = {r.customerId: [(a.accountId, a.balance) for a in r.accounts] for r in stages.read_latest(spark, tmp_out).collect()}
+    assert got == {"C1": [("A1", 5)], "C2": [], "C3": [("A2", 7), ("A3", 1)], None: []}
+    versions = [stages.read_stage(spark, stages.version_path(tmp_out, v), schemas.CUSTOMER_DOCUMENT) for v in (0, 1)]
+    none: list = []
+    assert sorted(map(tuple, feeds.document_changes(*versions).collect())) == [
+        ("C2", "Bo", "Li", none, ["A2"], none, none, none, none), ("C3", "Cy", "Oz", ["A2"], none, ["A3"], none, none, none)]
+    back = {r.customerId: r for r in feeds.document_changes(*versions[::-1]).collect()}
+    assert back["C3"].accountsRemoved == back["C2"].accountsAdded == ["A2"]
+    new = feeds.document_changes(versions[0].limit(0), versions[0]).collect()
+    assert sorted((r.customerId, r.accountsAdded, r.addressesAdded) for r in new) == [("C1", ["A1"], ["D1"]), ("C2", ["A2"], []), ("C3", ["A3"], [])]
+
+
+def test_document_changes_equal_a_plain_comparison(spark, data_dir):
+    folder = os.path.join(data_dir, "odd")
+    accounts = typed_accounts(tables.accounts_text(spark, folder))
+    states = [
+        (ch.initial_account_state(accounts), ch.initial_address_state(tables.addresses_text(spark, folder))),
+        (feeds.final_account_state(accounts, tables.account_feed(spark, folder)),
+         feeds.final_address_state(tables.addresses_text(spark, folder), tables.address_feed(spark, folder))),
+    ]
+    owned = []
+    for parts in states:
+        owned.append([{}, {}])
+        for side, rows, key, value in zip(owned[-1], parts, ("accountId", "addressId"), ("balance", "address")):
+            for r in rows.collect():
+                side.setdefault(r.customerId, {})[r[key]] = r[value]
+    wanted = []
+    for record in set(tables.customers(spark, folder).collect()):
+        lists = []
+        for old, new in zip(*owned):
+            a, b = (x.get(record.customerId, {}) if record.customerId else {} for x in (old, new))
+            lists += [sorted(b.keys() - a.keys()), sorted(a.keys() - b.keys()), sorted(k for k in a.keys() & b.keys() if a[k] != b[k])]
+        if any(lists):
+            wanted.append((*record, *lists))
+    got = feeds.document_changes_at(spark, folder).collect()
+    assert compare.same(got, wanted), compare.diff(got, wanted)
 
 
 def test_messages_far_behind_the_newest_are_delivered(spark, folder, tmp_path):
@@ -184,15 +180,3 @@ def test_messages_far_behind_the_newest_are_delivered(spark, folder, tmp_path):
     query.awaitTermination()
     got = spark.read.parquet(f"{tmp_path}/out")
     assert got.count() == feed.select("feed_id").distinct().count() == got.select("feed_id").distinct().count()
-
-
-def test_change_log_keeps_the_bucket_count_it_was_stored_with(spark, tmp_out):
-    from dossier.sources.changelog import ChangeLog
-
-    rows = spark.range(500).select(F.format_string("K%05d", "id").alias("k"), F.col("id").alias("v"))
-    ChangeLog(tmp_out, "k", buckets=16).seed(spark, lambda: rows)
-    ChangeLog(tmp_out, "k", buckets=5).append(rows.where("v < 100").withColumn("v", -F.col("v")), 0)
-    keys = rows.where("v % 50 = 7").select("k")
-    for buckets in (None, 7, 32):
-        got = {r.v for r in ChangeLog(tmp_out, "k", buckets=buckets).current(spark, keys, 1).collect()}
-        assert got == {-7, -57, *range(107, 500, 50)}
