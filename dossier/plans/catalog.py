@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dossier.plans import addresses, documents, feeds, history, jobs, parties, profiling, quality, records, screening
+from dossier.streaming import dormancy
 
 QUERIES = {
     "customer_accounts": documents.customer_accounts_at,
@@ -73,6 +74,7 @@ QUERIES = {
     "input_quality_report": quality.input_quality_report_at,
     "address_history": feeds.address_history_at,
     "document_changes": feeds.document_changes_at,
+    "dormant_accounts": dormancy.dormant_accounts_at,
     "risk_distance": addresses.risk_distance_at,
     "party_screening": parties.party_screening_at,
     "entity_documents": parties.entity_documents_at,

@@ -69,6 +69,28 @@ def read_stage(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return df if schema is None else schemas.conform(df, schema)
 
 
+def read_parts(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """Read all stages directly under ``root`` as one, whatever version of a job stored each.
+
+    A stored part keeps the column and field order, and the extra fields, of the job that
+    wrote it. Each is read with its own schema and then bound to ``schema`` by name at
+    every level; parts with equal schemas are read together. A part without a declared column or nested
+    field raises :class:`dossier.schemas.SchemaMismatch`.
+    """
+    fs, p = _fs(spark, root)
+    paths = sorted(st.getPath().toString() for st in fs.listStatus(p) if st.isDirectory())
+    alike: dict[str, list[str]] = {}
+    for path in paths:
+        if is_complete(spark, path):
+            alike.setdefault(spark.read.parquet(path).schema.json(), []).append(path)
+    if not alike:
+        raise IncompleteStage(f"no committed output under {root}")
+    whole, *others = [schemas.conform(spark.read.parquet(*group), schema) for group in alike.values()]
+    for part in others:
+        whole = whole.unionByName(part)
+    return whole
+
+
 def versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
     fs, p = _fs(spark, root)
     if not fs.exists(p):

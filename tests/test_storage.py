@@ -8,7 +8,7 @@ from dossier import schemas
 from dossier.plans import jobs
 from dossier.plans.documents import documents_of
 from dossier.sources import stages
-from dossier.sources.csv import read_csv, write_csv
+from dossier.sources.csv import good_rows, quarantine, read_csv, take_in_csv, write_csv
 
 from tests import compare
 
@@ -140,3 +140,34 @@ def test_nested_fields_are_bound_by_name(spark):
     assert [tuple(v) if v else v for v in schemas.conform(stored, want).first().a] == [("seven", 7), None]
     with pytest.raises(schemas.SchemaMismatch):
         schemas.conform(spark.sql("SELECT array(named_struct('y', 7)) a"), want)
+
+
+def test_damaged_csv_lines_are_set_aside_with_their_text(spark, tmp_path):
+    # Made-up lines: good ones, and ones with too few or too many fields.
+    good = {'D1,C1,"1, Elm St, Leeds, UK"': ("D1", "C1", "1, Elm St, Leeds, UK"), "D2,,  x ": ("D2", None, "  x "), ',,""': (None, None, None),
+            '"D3","a ""b"" c",é': ("D3", 'a "b" c', "é")}
+    bad = ["D4,C4", "D5,C5,1, Elm St, Leeds", "D6", "D7,C7,", "D8,C8,a,", "," * 30_000]
+    good["D7,C7,"] = ("D7", "C7", None)
+    bad.remove("D7,C7,")
+    lines = [*good, *bad, "D4,C4"]
+    for k, files in enumerate([[lines], [lines[::2], [], lines[1::2]]]):
+        source, out = tmp_path / f"in{k}", f"{tmp_path}/out{k}"
+        source.mkdir()
+        for i, part in enumerate(files):
+            (source / f"{i}.csv").write_text("\n".join(["addressId,customerId,address", *part]) + "\n", encoding="utf-8")
+        take_in_csv(spark, str(source), schemas.ADDRESS_TEXT, out)
+        assert compare.same(good_rows(spark, schemas.ADDRESS_TEXT, out).collect(), list(good.values()))
+        assert sorted(r.rejectedLine for r in quarantine(spark, schemas.ADDRESS_TEXT, out).collect()) == sorted([*bad, "D4,C4"])
+
+
+def test_parts_of_different_versions_are_read_as_one(spark, data_dir, tmp_out):
+    docs = documents_of(spark, os.path.join(data_dir, "sf0.001"))
+    turned = "transform(accounts, a -> named_struct('source', 'x', 'balance', a.balance, 'accountId', a.accountId, 'customerId', a.customerId))"
+    first, second = docs.where("customerId < 'IND0000000300'"), docs.where("NOT coalesce(customerId < 'IND0000000300', false)")
+    stages.write_stage(first, f"{tmp_out}/a")
+    stages.write_stage(second.select("address", F.expr(turned).alias("accounts"), "surname", "forename", "customerId"), f"{tmp_out}/b")
+    whole = stages.read_parts(spark, tmp_out, schemas.CUSTOMER_DOCUMENT)
+    assert schemas.same_shape(whole.schema, schemas.CUSTOMER_DOCUMENT) and compare.same(whole.collect(), docs.collect())
+    stages.write_stage(first.withColumn("accounts", F.expr("transform(accounts, a -> named_struct('balance', a.balance))")), f"{tmp_out}/c")
+    with pytest.raises(schemas.SchemaMismatch, match="accountId"):
+        stages.read_parts(spark, tmp_out, schemas.CUSTOMER_DOCUMENT)

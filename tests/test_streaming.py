@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from dossier import schemas
 from dossier.operators import changes as ch
 from dossier.operators.addresses import parse_address_records
-from dossier.plans import feeds
+from dossier.plans import feeds, sql
 from dossier.plans.documents import customer_accounts, customer_documents, typed_accounts
 from dossier.sources import stages, tables
-from dossier.streaming import feeds as sf
+from dossier.streaming import dormancy, feeds as sf
 from dossier.streaming.sources import feed_stream, once_per_message
 
 from tests import compare
@@ -180,3 +180,18 @@ def test_messages_far_behind_the_newest_are_delivered(spark, folder, tmp_path):
     query.awaitTermination()
     got = spark.read.parquet(f"{tmp_path}/out")
     assert got.count() == feed.select("feed_id").distinct().count() == got.select("feed_id").distinct().count()
+
+
+@pytest.mark.parametrize("restart", [False, True])
+def test_dormancy_alerts_do_not_depend_on_batches(spark, folder, pieces, tmp_out, restart):
+    if restart:
+        q = dormancy.run_dormancy_alerts(spark, pieces, tmp_out, max_files_per_trigger=1, processing_time="0 seconds")
+        deadline = time.time() + 120
+        while time.time() < deadline and len([p for p in q.recentProgress if p["numInputRows"] > 0]) < 2:
+            time.sleep(0.1)
+        q.stop()
+    q = dormancy.run_dormancy_alerts(spark, pieces, tmp_out, max_files_per_trigger=1)
+    q.awaitTermination()
+    got = dormancy.dormancy_alerts(spark, tmp_out).collect()
+    want = compare.duck(folder).sql(sql.read("dormant_accounts")).fetchall()
+    assert got and compare.same(got, want), compare.diff(got, want)
