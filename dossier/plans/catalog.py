@@ -74,6 +74,8 @@ QUERIES = {
     "input_quality_report": quality.input_quality_report_at,
     "address_history": feeds.address_history_at,
     "document_changes": feeds.document_changes_at,
+    "masked_documents": documents.masked_documents_at,
+    "case_files": parties.case_files_at,
     "dormant_accounts": dormancy.dormant_accounts_at,
     "risk_distance": addresses.risk_distance_at,
     "party_screening": parties.party_screening_at,

@@ -10,11 +10,14 @@ so they never build arrays.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from dossier import schemas
 from dossier.functions.balances import required_balance
 from dossier.functions.countries import country_matches
+from dossier.functions.masking import pseudonym
 from dossier.operators.addresses import parse_address_records
 from dossier.operators.nesting import (
     SPREAD,
@@ -27,7 +30,8 @@ from dossier.operators.nesting import (
 )
 from dossier.operators.screening import flag_any
 from dossier.operators.views import preview
-from dossier.sources import tables
+from dossier.session import scratch_path
+from dossier.sources import stages, tables
 
 KEY = "customerId"
 NAME_COLS = ["customerId", "forename", "surname"]
@@ -120,6 +124,21 @@ def with_customer_flag(df: DataFrame, addresses: DataFrame, name: str = "linkToB
     return j.withColumn(name, F.coalesce(F.col(name), F.lit(False)))
 
 
+def masked_documents(documents: DataFrame, key: bytes) -> DataFrame:
+    """``documents`` for analysts: without names, real ids and address texts, but with the same links, balances and countries.
+
+    ``maskedId`` and the ids in both lists are pseudonyms under the secret ``key``.
+    Lists keep repeated elements and ascend by pseudonym, then by the other field.
+    """
+    account = lambda a: F.struct(pseudonym(a["accountId"], key, "account").alias("accountId"), a["balance"].alias("balance"))
+    address = lambda a: F.struct(pseudonym(a["addressId"], key, "address").alias("addressId"), a["country"].alias("country"))
+    return documents.select(
+        pseudonym(F.col(KEY), key, "customer").alias("maskedId"),
+        F.sort_array(F.transform("accounts", account)).alias("accounts"),
+        F.sort_array(F.transform("address", address)).alias("addresses"),
+    )
+
+
 # ---------------------------------------------------------------- inputs
 
 
@@ -261,3 +280,10 @@ def top_customers_by_balance_at(spark: SparkSession, folder: str, n: int = 100)
     return top.select(
         F.row_number().over(w).cast("int").alias("rank"), KEY, "totalBalance", "numberAccounts"
     )
+
+
+def masked_documents_at(spark: SparkSession, folder: str, key: bytes | None = None) -> DataFrame:
+    """Store a masked copy of all documents and read it back; without a ``key``, under a new one that nobody keeps."""
+    path = scratch_path(spark, "masked-documents")
+    stages.write_stage(masked_documents(documents_of(spark, folder), key or secrets.token_bytes(32)), path)
+    return stages.read_stage(spark, path)

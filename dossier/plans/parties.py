@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from dossier import schemas
 from dossier.operators.graph import connected_components
 from dossier.operators.matching import alike, comparable, full_name
-from dossier.plans.documents import KEY, NAME_COLS, account_stats, typed_accounts
+from dossier.plans.documents import KEY, NAME_COLS, account_stats, per_customer_totals, typed_accounts
+from dossier.plans.screening import watchlist_screening_at
 from dossier.session import scratch_path
 from dossier.sources import stages, tables
 
@@ -82,6 +83,44 @@ def entity_documents(customers: DataFrame, accounts: DataFrame, addresses: DataF
     )
 
 
+def neighbours(customer_ids: DataFrame, addresses: DataFrame, totals: DataFrame) -> DataFrame:
+    """For each of ``customer_ids``, the other customer ids that have an address with exactly the same text.
+
+    ``neighbours`` lists them in order, with the number of texts they share and
+    their ``totalBalance`` from ``totals``. Only texts that occur with several ids are joined.
+    """
+    pairs = tables.stored(addresses.select(KEY, "address").dropna().distinct(), "homes")
+    shared = tables.stored(pairs.groupBy("address").count().where("count > 1").select("address"), "shared-homes")
+    links = tables.stored(pairs.join(shared, "address"), "shared-homes-by-customer")
+    own = links.join(customer_ids.select(KEY), KEY, "left_semi")
+    met = own.join(links.withColumnRenamed(KEY, "other"), "address").where(F.col(KEY) != F.col("other"))
+    counted = met.groupBy(KEY, "other").agg(F.count("*").alias("sharedAddresses"))
+    found = counted.join(totals.withColumnRenamed(KEY, "other"), "other", "left")
+    one = F.struct(F.col("other").alias(KEY), "sharedAddresses", F.coalesce("totalBalance", F.lit(0)).cast("long").alias("totalBalance"))
+    return found.groupBy(KEY).agg(F.sort_array(F.collect_list(one)).alias("neighbours"))
+
+
+def case_files(flagged: DataFrame, accounts: DataFrame, addresses: DataFrame, parties: DataFrame) -> DataFrame:
+    """``flagged`` customer records with what a reviewer needs to know about each.
+
+    Adds ``totalBalance``, the customers at the same addresses as ``neighbours``, and as
+    ``partyIds`` the outside parties with a name like the record's (see :func:`party_screening`).
+    """
+    totals = tables.stored(per_customer_totals(accounts).select(KEY, F.col("__t").alias("totalBalance")), "totals")
+    flagged = tables.stored(flagged.withColumn("__name", comparable(full_name())), "flagged")
+    names = party_names(parties)
+    pairs = alike(flagged.select("__name"), names.select("partyName"))
+    like = pairs.join(names, pairs["right"] == names["partyName"]).groupBy(F.col("left").alias("__name")).agg(
+        F.sort_array(F.collect_set("partyId")).alias("partyIds")
+    )
+    near = neighbours(flagged.select(KEY).distinct(), addresses, totals)
+    joined = flagged.join(totals, KEY, "left").join(near, KEY, "left").join(like, "__name", "left")
+    given = [c for c in flagged.columns if c != "__name"]
+    total = F.coalesce("totalBalance", F.lit(0)).cast("long").alias("totalBalance")
+    lists = [F.coalesce(c, F.array().cast(joined.schema[c].dataType)).alias(c) for c in ("neighbours", "partyIds")]
+    return joined.select(*given, total, *lists)
+
+
 # ---------------------------------------------------------------- queries
 
 
@@ -103,3 +142,14 @@ def entity_documents_at(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_path(spark, "entity-documents")
     stages.write_stage(documents, path)
     return stages.read_stage(spark, path)
+
+
+def case_files_at(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a case file for every customer that the watchlist flags, and read them back."""
+    files = case_files(
+        watchlist_screening_at(spark, folder), typed_accounts(tables.accounts_text(spark, folder)),
+        tables.addresses_text(spark, folder), parties_of(spark, folder),
+    )
+    path = scratch_path(spark, "case-files")
+    stages.write_stage(files, path)
+    return stages.read_stage(spark, path)

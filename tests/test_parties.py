@@ -7,6 +7,7 @@ import pytest
 
 from dossier.operators.matching import alike
 from dossier.plans import parties
+from dossier.plans.screening import watchlist_screening_at
 from dossier.sources import tables
 
 FOLD = str.maketrans("İıſ", "iis")
@@ -102,3 +103,26 @@ def test_entity_documents_equal_a_plain_union(spark, folder):
         owned[r.customerId] = n + 1, total + int(r.balance)
     for r in rows:
         assert (r.numberAccounts, r.totalBalance) == tuple(sum(owned.get(c, (0, 0))[i] for c in r.customerIds) for i in (0, 1))
+
+
+def test_case_files(spark, folder):
+    flagged = {tuple(r[:3]): tuple(r[3:]) for r in watchlist_screening_at(spark, folder).collect()}
+    like = {tuple(r[:3]): (r.parties, r.partyId) for r in parties.party_screening_at(spark, folder).collect()}
+    owned, homes, holders = {}, {}, {}
+    for r in tables.accounts_text(spark, folder).collect():
+        owned[r.customerId] = owned.get(r.customerId, 0) + int(r.balance)
+    for r in tables.addresses_text(spark, folder).collect():
+        if r.customerId is not None:
+            homes.setdefault(r.customerId, set()).add(r.address)
+            holders.setdefault(r.address, set()).add(r.customerId)
+    rows = parties.case_files_at(spark, folder).collect()
+    assert {tuple(r[:3]): (r.matchedCountries, r.topTier) for r in rows} == flagged and len(rows) == len(flagged)
+    for r in rows:
+        near = {}
+        for address in homes[r.customerId]:
+            for other in holders[address] - {r.customerId}:
+                near[other] = near.get(other, 0) + 1
+        assert r.totalBalance == owned.get(r.customerId, 0)
+        assert [tuple(n) for n in r.neighbours] == [(c, n, owned.get(c, 0)) for c, n in sorted(near.items())]
+        count, first = like.get(tuple(r[:3]), (0, None))
+        assert len(r.partyIds) == count and r.partyIds == sorted(r.partyIds) and (first in r.partyIds or not count)
