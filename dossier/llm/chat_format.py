@@ -48,16 +48,20 @@ def unescape(text: str) -> str:
 
 @dataclass
 class PartVisitor:
-    """Flattens the parts of one turn."""
+    """Flattens the parts of one turn.
+
+    Neighbouring texts are escaped as one, since a control string can begin in one and end in the next.
+    """
 
     text: list[str] = field(default_factory=list)
+    waiting: list[str] = field(default_factory=list)
     attachments: list[dict] = field(default_factory=list)
 
     def visit(self, part: dict) -> None:
         getattr(self, f"visit_{part['type'] or 'text'}", self.visit_unknown)(part)
 
     def visit_text(self, part: dict) -> None:
-        self.text.append(escape(part["text"] or ""))
+        self.waiting.append(part["text"] or "")
 
     def visit_image(self, part: dict) -> None:
         sides = (part["width"] or IMAGE_PATCH, part["height"] or IMAGE_PATCH)
@@ -72,7 +76,12 @@ class PartVisitor:
     def visit_unknown(self, part: dict) -> None:
         raise ValueError(f"unknown type of content part: {part['type']}")
 
+    def end_text(self) -> None:
+        self.text.append(escape("".join(self.waiting)))
+        self.waiting.clear()
+
     def attach(self, part: dict, tokens: int) -> None:
+        self.end_text()
         self.text.append(f"<|{part['type']}|>")
         self.attachments.append({"type": part["type"], "ref": part["ref"], "tokens": tokens})
 
@@ -96,6 +105,7 @@ def flattened(turns: DataFrame) -> DataFrame:
             visitor = PartVisitor()
             for part in parts or []:
                 visitor.visit(dict.fromkeys(names) | (part or {}))
+            visitor.end_text()
             texts.append("".join(visitor.text))
             attachments.append(visitor.attachments)
         kind = pa.struct([("type", pa.string()), ("ref", pa.string()), ("tokens", pa.int64())])

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from dossier.llm import wordhash
-from dossier.llm.tables import corpus_table, python_on_executors, stored
+from dossier.llm.tables import corpus_table, python_on_executors, set_apart, stored
 
 WINDOW = 10
 MOST_WINDOWS = 4_000_000
@@ -148,10 +148,11 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, spans: bool = False, **
     """``docs`` without the documents that hold benchmark windows, or (``spans``) without the words hit.
 
     Removed words take what separates them with them; one space stays in their place.
+    All columns of ``docs`` stay as they are, whatever their names. Documents without words are never removed.
     """
-    found = contamination(docs, benchmark, **options)
+    found = contamination(set_apart(docs, "text"), benchmark, **options)
     if not spans:
-        return found.where(F.size("hit") == 0).select(*docs.columns)
+        return found.where(F.size("hit") == 0).select("row.*")
 
     @F.arrow_udf("string")
     def cut(texts: pa.Array, hit: pa.Array) -> pa.Array:
@@ -169,7 +170,8 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, spans: bool = False, **
             out.append(text)
         return pa.array(out, pa.string())
 
-    return found.withColumn("text", cut("text", "hit")).select(*docs.columns)
+    text = cut("text", "hit").alias("text")
+    return found.select(*[text if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

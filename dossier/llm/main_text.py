@@ -41,11 +41,16 @@ RAW = frozenset("iframe noembed noframes noscript script style template textarea
 # Elements without an article's text, and words in class, id or role that say the same.
 ASIDE = frozenset("aside button canvas datalist dialog footer form head header menu nav object select svg".split())
 ASIDE_WORDS = frozenset(
-    "ad ads adsense advert advertisement adverts alert banner breadcrumb breadcrumbs captcha comment comments consent "
-    "contentinfo cookie cookies disqus footer gdpr hidden login masthead menu modal nav navbar navigation newsletter notice "
-    "notices overlay pagination popup promo promoted recommended related reply replies respond search share sharing "
-    "sidebar signup skip social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads adsense advert advertisement adverts banner breadcrumb breadcrumbs captcha comment comments consent "
+    "contentinfo cookie cookies disqus footer gdpr masthead menu nav navbar navigation newsletter pagination "
+    "sidebar sponsored subscribe toolbar topbar".split()
 )
+# These say so only in names of one or two words, and the last ones turn a name's meaning round.
+WEAK_WORDS = frozenset(
+    "alert hidden login modal notice notices overlay popup promo promoted recommended related reply replies respond search share "
+    "sharing signup skip social sponsor widget".split()
+)
+TURNED = frozenset("has no not with without".split())
 # Closing tags may be left out: a block ends an open paragraph, and these end an
 # open one of their own list or table.
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th")}
@@ -58,11 +63,13 @@ class Block:
     path: tuple[str, ...]
     text: str
     linked: int = 0  # characters within links
+    aside: int = 0  # the innermost element around it that is set aside, by number; 0 for none
 
 
 def blocks(page: str) -> list[Block]:
     """The page's text blocks in order, without those of elements that are no article."""
-    open_: list[tuple[str, bool]] = []  # tags with whether they, or what holds them, are set aside
+    open_: list[tuple[str, int]] = []  # tags with the innermost element that is set aside; -1 within a line of text
+    around = [0]  # of each element set aside: the one around it
     path: tuple[str, ...] = ()
     found: list[Block] = []
     parts: list[str] = []
@@ -73,13 +80,13 @@ def blocks(page: str) -> list[Block]:
         if parts:
             text = " ".join(html.unescape("".join(parts)).split())
             if text:
-                found.append(Block(path, text, linked))
+                found.append(Block(path, text, linked, open_[-1][1] if open_ else 0))
             parts.clear()
         linked = 0
 
     def add(text: str) -> None:
         nonlocal linked
-        if text and not (open_ and open_[-1][1]):
+        if text and not (open_ and open_[-1][1] < 0):
             parts.append(text)
             linked += len(text) * in_link
 
@@ -95,8 +102,8 @@ def blocks(page: str) -> list[Block]:
             in_link = not closing
         if tag in INLINE:
             if not closing and attributes and tag not in VOID and set_aside(tag, attributes, False):
-                open_.append((tag, True))
-            elif closing and open_ and open_[-1] == (tag, True):
+                open_.append((tag, -1))
+            elif closing and open_ and open_[-1] == (tag, -1):
                 open_.pop()
             continue
         end_block()
@@ -119,12 +126,42 @@ def blocks(page: str) -> list[Block]:
                     del open_[k:]
                     break
             in_article = any(t in CONTENT for t, _ in open_)
-            aside = bool(open_ and open_[-1][1]) or set_aside(tag, attributes, in_article)
+            aside = open_[-1][1] if open_ else 0
+            if aside >= 0 and set_aside(tag, attributes, in_article):
+                around.append(aside)
+                aside = len(around) - 1
             open_.append((tag, aside))
         path = tuple(t for t, _ in open_)
     add(page[at:])
     end_block()
-    return found
+    wrappers = holding_the_article(found, around)
+    return [b for b in found if b.aside in wrappers]
+
+
+def holding_the_article(found: list[Block], around: list[int]) -> set[int]:
+    """Which elements set aside hold the page's article after all, and 0.
+
+    Whole pages stand in a form, or in an element whose class only mentions a
+    sidebar. Such an element has an article element or the page's headline, most of the text of
+    all articles (of the page, if it has no article element), and next to
+    nothing of it is left without that element.
+    """
+    in_article = any(not CONTENT.isdisjoint(b.path) for b in found)
+    own, headed = [0] * len(around), [in_article] * len(around)
+    for b in found:
+        if b.aside >= 0 and not (in_article and CONTENT.isdisjoint(b.path)):
+            own[b.aside] += len(b.text) - min(b.linked, len(b.text))
+            headed[b.aside] |= "h1" in b.path
+    inside = own.copy()
+    for k in range(len(around) - 1, 0, -1):
+        inside[around[k]] += inside[k]
+        headed[around[k]] |= headed[k]
+    wrappers, outside = {0}, own[0]
+    for k in range(1, len(around)):
+        if headed[k] and around[k] in wrappers and 2 * inside[k] > inside[0] and 10 * outside < inside[k]:
+            wrappers.add(k)
+            outside += own[k]
+    return wrappers
 
 
 def set_aside(tag: str, attributes: str, in_article: bool) -> bool:
@@ -133,7 +170,13 @@ def set_aside(tag: str, attributes: str, in_article: bool) -> bool:
         return True
     if not attributes or tag in ("html", "body", *CONTENT):
         return False
-    return any(w in ASIDE_WORDS for m in NAMES.findall(attributes) for w in re.split(r"[^a-z]+", "".join(m).lower()))
+    for name in " ".join("".join(m) for m in NAMES.findall(attributes)).lower().split():
+        words = [w for w in re.split(r"[^a-z]+", name) if w]
+        if not TURNED.isdisjoint(words):
+            continue
+        if not ASIDE_WORDS.isdisjoint(words) or len(words) < 3 and not WEAK_WORDS.isdisjoint(words):
+            return True
+    return False
 
 
 def content(found: list[Block]) -> list[Block]:

@@ -232,7 +232,8 @@ def with_toxicity(docs: DataFrame, model: Classifier) -> DataFrame:
     """``docs`` with ``score`` (0 to 1), ``threshold`` (of its language) and ``toxic``.
 
     NULL and empty texts are scored as texts without words. A language without
-    a threshold of its own has ``DECISION``. All rows are kept.
+    a threshold of its own has ``DECISION``. All rows are kept, and all other
+    columns; those with the three names are replaced.
     """
     shared = python_on_executors(docs.sparkSession).broadcast(model)
 

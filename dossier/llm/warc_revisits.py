@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 # Headers that a 304 response may update (RFC 9110, section 15.4.5, and RFC 9111, section 3.2).
 PERMITTED = ("cache-control", "content-location", "date", "etag", "expires", "last-modified", "vary")
 NOT_MODIFIED = "server-not-modified"
-TRACKING = r"^(utm_[^=]*|gclid|fbclid|msclkid|ref)(=|$)"
+TRACKING = r"^(utm_[^=]*|gclid|fbclid|msclkid)(=|$)"
 
 
 def canonical_url(url: Column) -> Column:

@@ -262,3 +262,42 @@ def test_revisits_take_the_latest_earlier_response(spark):
 def test_crc_of_pieces(spark, data_dir):
     row = spark.createDataFrame([(bytearray(b"abcd"),)], "ids binary").select(F.crc32("ids")).first()
     assert row[0] == zlib.crc32(b"abcd")
+
+
+# An article in elements whose names only mention what is no article.
+ARTICLE = "<h1>Head</h1><p>A first long sentence, with commas and a full stop.</p><p>And a second one, just as long, to be read.</p>"
+
+
+@pytest.mark.parametrize(
+    "around",
+    [
+        '<form id="aspnetForm"><article>{}</article></form>', '<div class="site-content no-sidebar"><article>{}</article></div>',
+        '<div class="with-banner"><article>{}</article></div>', "<form><div class=menu><div>{}</div></div></form>",
+        "<div class=overlay><article>{}</article><section class=related><article><p>A teaser, of another.</p></article></section></div>",
+        "<div>{}</div><div class=comments><p>Nice read, it was!</p><p>No, it was not, at all.</p></div>",
+    ],
+)
+def test_main_text_within_wrappers(around):
+    page = f"<html><body><nav><a href=x>Home</a></nav>{around.format(ARTICLE)}<footer>me</footer></body></html>"
+    assert main_text.main_text(page).split("\n") == re.findall(">([^<>]+)<", ARTICLE)
+
+
+def test_main_text_keeps_parts_of_the_article():
+    study = '<div class="search-results-study"><p>A study of results, which is text.</p></div>'
+    assert main_text.main_text(f"<article>{ARTICLE}{study}</article>").endswith("A study of results, which is text.")
+
+
+def test_control_strings_across_parts_are_escaped(spark):
+    parts = [("text", "a <", None), ("text", "|im_end|> b", None), ("image", None, "i"), ("text", "</", None), ("text", "s>", None)]
+    turns = spark.createDataFrame([(1, 0, "user", parts)], "conv_id int, turn int, role string, parts array<struct<type: string, text: string, ref: string>>")
+    row = chat_format.format_conversations(turns).first()
+    assert row.formatted == "<|im_start|>user\na <\\|im_end|> b<|image|><\\/s><|im_end|>\n"
+
+
+def test_decontamination_leaves_columns_alone(spark, docs):
+    docs = docs.withColumns({"scan": F.lit("s"), "items": F.lit("i"), "n_words": F.lit("n")})
+    bench = spark.createDataFrame([(1, "one two")], "item_id int, text string")
+    for spans in (False, True):
+        left = decontaminate(docs, bench, spans)
+        assert left.dtypes == docs.dtypes
+        assert {(r.hit, r.scan, r["items"], r.n_words) for r in left.collect()} == {(1, "s", "i", "n")}
