@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from dossier.llm import chat_format, main_text, near_copies, packing, toxicity, warc_revisits
 from dossier.llm.decontamination import contamination, decontaminate
-from dossier.llm.exact_copies import exact_copies
+from dossier.llm.exact_copies import DIGEST, SortedRuns, exact_copies, merged
 from dossier.llm.line_dedup import without_repeated_lines
 from dossier.llm.packing import pack
 from dossier.llm.token_counts import tokenizer_json, with_token_counts
@@ -115,9 +115,28 @@ def test_near_copies_equal_brute_force(spark):
     }
 
 
-def test_exact_copies_equal_brute_force(spark, docs):
+def test_merging_runs_needs_no_further_exchange_or_sort(spark):
+    rows = spark.range(5000).select(
+        F.unhex(F.sha2((F.col("id") % 900).cast("string"), 256)).alias("digest"), F.lit(1).alias("n_bytes"), F.lit(2).cast("long").alias("check"),
+        F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
+    ).dropDuplicates(["digest"])
+    with SortedRuns(spark, 4) as runs:
+        for round_ in range(2):  # what a round writes is merged as it is in the next one
+            if round_:
+                rows = merged(*[spark.table(name) for name in stored])
+                plan = rows._jdf.queryExecution().executedPlan().toString()
+                assert "SortMergeJoin" in plan and "Exchange" not in plan and "Sort [" not in plan
+            stored = [runs.store(rows.repartition(4, *DIGEST) if not round_ else rows)[0] for _ in range(2)]
+        last = merged(*[spark.table(name) for name in stored])
+        plan = last._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan and "Sort [" not in plan
+        assert last.count() == 900 and last.where("group_size = 4").count() == 900
+
+
+@pytest.mark.parametrize("runs", [1, 3, 8])
+def test_exact_copies_equal_brute_force(spark, docs, runs):
     digest = [hashlib.sha256(re.sub(r"[\x20\x09-\x0D]+", " ", t or "").encode()).hexdigest() for t in TEXTS]
-    rows = exact_copies(docs, fan_in=2).collect()
+    rows = exact_copies(docs, runs).collect()
     assert len(rows) == len(TEXTS) + 1
     for r in rows:
         same = [i for i, d in enumerate(digest) if d == digest[r.doc_id]]
