@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dossier.plans import addresses, documents, feeds, history, jobs, parties, profiling, quality, records, screening
-from dossier.streaming import dormancy
+from dossier.streaming import dormancy, takeovers
 
 QUERIES = {
     "customer_accounts": documents.customer_accounts_at,
@@ -77,6 +77,7 @@ QUERIES = {
     "masked_documents": documents.masked_documents_at,
     "case_files": parties.case_files_at,
     "dormant_accounts": dormancy.dormant_accounts_at,
+    "takeover_alerts": takeovers.takeover_alerts_at,
     "risk_distance": addresses.risk_distance_at,
     "party_screening": parties.party_screening_at,
     "entity_documents": parties.entity_documents_at,

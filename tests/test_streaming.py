@@ -12,7 +12,7 @@ from dossier.operators.addresses import parse_address_records
 from dossier.plans import feeds, sql
 from dossier.plans.documents import customer_accounts, customer_documents, typed_accounts
 from dossier.sources import stages, tables
-from dossier.streaming import dormancy, feeds as sf
+from dossier.streaming import dormancy, feeds as sf, takeovers
 from dossier.streaming.sources import feed_stream, once_per_message
 
 from tests import compare
@@ -195,3 +195,23 @@ def test_dormancy_alerts_do_not_depend_on_batches(spark, folder, pieces, tmp_out
     got = dormancy.dormancy_alerts(spark, tmp_out).collect()
     want = compare.duck(folder).sql(sql.read("dormant_accounts")).fetchall()
     assert got and compare.same(got, want), compare.diff(got, want)
+
+
+@pytest.mark.parametrize("faster", ["account_feed", "address_feed", None])
+def test_takeover_alerts_do_not_depend_on_batches(spark, folder, tmp_path, faster):
+    paths = {}
+    for name in ("account_feed", "address_feed"):
+        paths[name] = f"{tmp_path}/{name}/*.parquet"
+        feed = spark.read.parquet(tables.table_path(folder, name))
+        bounds = [0, *feed.agg(F.percentile_approx(F.unix_micros("arrival_time"), [0.2, 0.5, 0.8])).first()[0], 1 << 60]
+        for i, (a, b) in enumerate([(0, 1 << 60)] if name == faster else zip(bounds, bounds[1:])):
+            part = feed.where(F.unix_micros("arrival_time").between(a, b - 1)).toPandas()
+            os.makedirs(f"{tmp_path}/{name}", exist_ok=True)
+            part.to_parquet(f"{tmp_path}/{name}/{i}.parquet", coerce_timestamps="us", index=False)
+            time.sleep(0.02)
+    q = takeovers.run_takeover_alerts(spark, paths["account_feed"], paths["address_feed"], f"{tmp_path}/out", max_files_per_trigger=1)
+    q.awaitTermination()
+    got = takeovers.takeover_alerts(spark, f"{tmp_path}/out", ended=True).collect()
+    want = compare.duck(folder).sql(sql.read("takeover_alerts")).fetchall()
+    assert got and compare.same(got, want), compare.diff(got, want)
+    assert takeovers.takeover_alerts(spark, f"{tmp_path}/out").count() > 0
