@@ -8,10 +8,12 @@ pair in 200,000. Four bits of every minimum are kept as a sketch, which
 estimates the similarity of two sets within about 0.02.
 
 Classes that share a band are first linked with a few leaders of the band. The
-links are confirmed on the full sets, and their components found. Only what is
-still apart within a band is then compared pair by pair on the sketches, and
-confirmed likewise. So a large group of near copies never makes all its pairs,
-and no link between two components is lost.
+links are confirmed on the full sets, and their components found. Documents that
+are still apart within a band are then paired by their rarest shingles: of two
+similar sets, the smaller has one that both have among its rarest seventh, and the
+larger among its rarest quarter. Pairs are compared on the sketches and confirmed
+likewise. So neither a large group of near copies nor documents that merely share a
+template make all their pairs, and no link between two components is lost.
 """
 
 from __future__ import annotations
@@ -124,7 +126,7 @@ def signatures(docs: DataFrame) -> DataFrame:
 
 
 def full_sets(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the sorted hashes of its whole set."""
+    """``docs`` with the sorted hashes of each text's whole set, ``shingles``, in place of the text."""
 
     @F.arrow_udf("array<long>")
     def whole(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -132,7 +134,7 @@ def full_sets(docs: DataFrame) -> DataFrame:
             parts = [pa.ListArray.from_arrays(b.astype(np.int32), pa.array(s.view(np.int64))) for s, b in shingle_sets(texts)]
             yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int64()))
 
-    return docs.select("doc_id", whole("text").alias("shingles"))
+    return docs.select(*[c for c in docs.columns if c != "text"], whole("text").alias("shingles"))
 
 
 def estimate(a: str, b: str) -> Column:
@@ -144,6 +146,51 @@ def estimate(a: str, b: str) -> Column:
     return (reduce(Column.__add__, equal) / HASHES - 1 / 16) * (16 / 15)
 
 
+def likely(pairs: DataFrame, sketch: DataFrame) -> DataFrame:
+    """Those of the pairs ``(a, b)`` whose sketches are similar enough to look at the full sets."""
+    both = pairs.join(sketch.alias("p"), F.col("a") == F.col("p.doc_id")).join(sketch.alias("q"), F.col("b") == F.col("q.doc_id"))
+    return both.where(estimate("p", "q") >= SIMILAR / 100 - MARGIN).select("a", "b")
+
+
+def rarest_shingles(members: DataFrame, docs: DataFrame) -> DataFrame:
+    """The rarest shingles of each of ``members`` (``doc_id, component``) that other components have too.
+
+    Sets that are similar enough share one that is ``rarest`` of the smaller set, and
+    here at all for the larger one. Those that one component alone has come first in
+    a set's order, since no link to another can need them.
+    """
+    sets = stored(full_sets(docs.join(members, "doc_id")), "shingles")
+    held = sets.select("doc_id", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    common = held.groupBy("shingle").agg(F.count("*").alias("n"), F.min("component").alias("x"), F.max("component").alias("y"))
+    common = stored(common.where("x < y").select("shingle", "n"), "common")
+    ordered = held.join(common, "shingle").groupBy("doc_id", "component", "size").agg(
+        F.sort_array(F.collect_list(F.struct("n", "shingle")))["shingle"].alias("common")
+    )
+    alone = F.col("size") - F.size("common")
+    smaller = F.expr(f"size - (2 * {SIMILAR}L * size + {99 + SIMILAR}) div {100 + SIMILAR} + 1") - alone
+    larger = F.expr(f"size - ({SIMILAR}L * size + 99) div 100 + 1") - alone
+    first = F.slice("common", F.lit(1), F.greatest(larger, F.lit(0)).cast("int"))
+    return ordered.select("doc_id", "component", "size", smaller.alias("smaller"), F.posexplode(first).alias("at", "shingle")).select(
+        "doc_id", "component", "size", "shingle", (F.col("at") < F.col("smaller")).alias("rarest")
+    )
+
+
+def pairs_across(shingles: DataFrame) -> DataFrame:
+    """Distinct pairs ``(a, b)`` of different components that share one of their rarest shingles.
+
+    Components are paired before their documents, so those of one component never meet.
+    """
+    one, other = (
+        shingles.where(only).select("shingle", F.col("component").alias(c)).distinct() for only, c in (("rarest", "x"), ("true", "y"))
+    )
+    p = shingles.where("rarest").select("shingle", F.col("component").alias("x"), F.col("doc_id").alias("p"), F.col("size").alias("least"))
+    q = shingles.select("shingle", F.col("component").alias("y"), F.col("doc_id").alias("q"), F.col("size").alias("most"))
+    met = one.join(other, "shingle").where("x != y").join(p, ["shingle", "x"]).join(q, ["shingle", "y"])
+    return met.where(f"least <= most and 100 * least >= {SIMILAR} * most").select(
+        F.least("p", "q").alias("a"), F.greatest("p", "q").alias("b")
+    ).distinct()
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """Those of the distinct pairs ``(a, b)`` whose full sets are similar enough."""
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
@@ -181,19 +228,14 @@ def near_copies(docs: DataFrame) -> DataFrame:
         "bands",
     )
     sketch = stored(
-        firsts.select("doc_id", "sketch", "bands").join(shared.select("doc_id").distinct(), "doc_id", "left_semi"), "sketches"
+        firsts.select("doc_id", "sketch").join(shared.select("doc_id").distinct(), "doc_id", "left_semi"), "sketches"
     )
 
     starred = (
         shared.select(F.col("doc_id").alias("b"), F.explode(F.array(*[f"l{i}" for i in range(LEADERS)])).alias("a"))
         .where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     )
-    likely = (
-        starred.join(sketch.alias("p"), F.col("a") == F.col("p.doc_id"))
-        .join(sketch.alias("q"), F.col("b") == F.col("q.doc_id"))
-        .where(estimate("p", "q") >= SIMILAR / 100 - MARGIN).select("a", "b")
-    )
-    links = stored(confirmed(stored(likely, "likely"), docs), "links")
+    links = stored(confirmed(stored(likely(starred, sketch), "likely"), docs), "links")
     joined = connected_components(links, "a", "b")
 
     placed = (
@@ -201,17 +243,9 @@ def near_copies(docs: DataFrame) -> DataFrame:
         .withColumn("component", F.coalesce("component", "doc_id"))
     )
     apart = placed.groupBy("band", "key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    rest = stored(placed.join(apart.select("band", "key"), ["band", "key"], "left_semi").join(sketch, "doc_id"), "apart")
-    first_shared = F.array_position(F.zip_with("p.bands", "q.bands", lambda x, y: x == y), True) == F.col("p.band") + 1
-    across = (
-        rest.alias("p").join(
-            rest.alias("q"),
-            (F.col("p.band") == F.col("q.band")) & (F.col("p.key") == F.col("q.key"))
-            & (F.col("p.component") < F.col("q.component"))
-            & (estimate("p", "q") >= SIMILAR / 100 - MARGIN) & first_shared,
-        ).select(F.col("p.doc_id").alias("a"), F.col("q.doc_id").alias("b"))
-    )
-    more = stored(confirmed(stored(across, "across"), docs), "links")
+    rest = placed.join(apart.select("band", "key"), ["band", "key"], "left_semi").select("doc_id", "component").distinct()
+    across = pairs_across(stored(rarest_shingles(rest, docs), "rarest"))
+    more = stored(confirmed(stored(likely(across, sketch), "across"), docs), "links")
     final = connected_components(links.unionByName(more), "a", "b")
 
     member = classes.join(final, F.col("first") == F.col("node"), "left").select(
