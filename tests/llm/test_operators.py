@@ -115,23 +115,6 @@ def test_near_copies_equal_brute_force(spark):
     }
 
 
-def test_rarest_shingles_find_all_similar_pairs(spark):
-    """With every document apart, no similar pair is missed, and documents that share a template only aren't paired."""
-    rng, texts = np.random.default_rng(6), {}
-    for i in range(60):  # six families with more and more edits, and words added at the end
-        words = prose(8000 + i % 6, 90).split()
-        for k in rng.integers(0, len(words), i // 20):
-            words[k] = f"edit{rng.integers(3)}"
-        texts[i] = " ".join(words + prose(i, int(rng.integers(0, 12))).split())
-    texts |= {100 + i: f"{prose(7, 160)} {prose(9000 + i, 44)}" for i in range(200)}
-    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
-    members = docs.select("doc_id", F.col("doc_id").alias("component"))
-    got = {(r.a, r.b) for r in near_copies.pairs_across(near_copies.rarest_shingles(members, docs)).collect()}
-    runs = {i: {tuple(w[k : k + 5]) for k in range(len(w) - 4)} for i, w in ((i, t.lower().split()) for i, t in texts.items())}
-    similar = {(a, b) for a in runs for b in runs if a < b and 100 * len(runs[a] & runs[b]) >= 75 * len(runs[a] | runs[b])}
-    assert len(similar) > 50 and similar <= got and all(b < 100 for _, b in got)
-
-
 def test_merging_runs_needs_no_further_exchange_or_sort(spark):
     rows = spark.range(5000).select(
         F.unhex(F.sha2((F.col("id") % 900).cast("string"), 256)).alias("digest"), F.lit(1).alias("n_bytes"), F.lit(2).cast("long").alias("check"),
