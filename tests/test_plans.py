@@ -6,8 +6,9 @@ import pytest
 
 from dossier import schemas
 from dossier.operators.screening import flag_any
+from dossier.operators.addresses import parse_address_records
 from dossier.plans import catalog, documents
-from dossier.sources import stages
+from dossier.sources import stages, tables
 
 JVM_ONLY = ["customer_accounts", "customer_documents", "screen_country", "document_flat", "flagged_count",
             "country_exposure", "watchlist_screening", "parse_addresses", "account_stats", "customer_account_pairs"]
@@ -54,3 +55,13 @@ def test_customer_rows_cross_the_network_once(spark, data_dir):
 def test_fact_queries_build_no_documents(spark, data_dir, name):
     plan = plan_of(catalog.QUERIES[name](spark, os.path.join(data_dir, "sf0.001")))
     assert "collect_list" not in plan, name
+
+
+def splits(df) -> int:
+    """How often the optimized plan splits an address text."""
+    return df._jdf.queryExecution().optimizedPlan().toString().count("split(")
+
+
+def test_an_address_is_split_once_for_all_its_fields(spark, data_dir):
+    addresses = tables.addresses_text(spark, os.path.join(data_dir, "sf0.001"))
+    assert splits(parse_address_records(addresses, "raise")) == 1
