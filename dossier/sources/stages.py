@@ -169,15 +169,9 @@ def batches(spark: SparkSession, root: str) -> list[tuple[int, str]]:
     return sorted(found)
 
 
-def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """Union of the complete micro-batch outputs under ``root`` (empty when none)."""
-    fs, p = _fs(spark, root)
-    paths = []
-    if fs.exists(p):
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if st.isDirectory() and name.startswith("batch=") and is_complete(spark, st.getPath().toString()):
-                paths.append(st.getPath().toString())
+def read_batches(spark: SparkSession, root: str, schema: T.StructType, ids: range | None = None) -> DataFrame:
+    """Union of the complete micro-batch outputs under ``root`` (empty when none), of all or those with ``ids``."""
+    paths = [path for batch_id, path in batches(spark, root) if ids is None or batch_id in ids]
     if not paths:
         return spark.createDataFrame([], schema)
-    return schemas.conform(spark.read.parquet(*sorted(paths)), schema)
+    return schemas.conform(spark.read.parquet(*paths), schema)

@@ -1,55 +1,51 @@
 """Alerts for accounts that change again after a long silence.
 
-The last change of each account is the stream's state. Spark keeps it in its
-RocksDB state store, together with the checkpoint, so memory doesn't grow with the
-number of accounts and a stopped job resumes with what it knew.
+Each batch stores the last change of its accounts beside its alerts, and reads what
+earlier batches stored. Every ``WHOLE``th batch stores the last change of all accounts
+known by then, so that no batch reads more than that and the few batches since.
+Both are kept in the shared folder under the batch's number: a stopped job resumes
+with what it knew, and a batch that is run again replaces its own output.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from dossier import schemas
 from dossier.operators import changes as ch
 from dossier.session import scratch_path
-from dossier.sources import tables
+from dossier.sources import stages, tables
 from dossier.streaming.sources import feed_stream
 
-STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-DAY = 24 * 3600 * 1_000_000
+WHOLE = 20
+DAY = 24 * 3600 * 1_000_000  # microseconds
 
-# Times are microseconds since 1970 here.
-WOKEN = "feed_id long, accountId string, customerId string, quiet long, arrival long"
 ALERT = T.StructType(
     [
         T.StructField("feed_id", T.LongType()), T.StructField("accountId", T.StringType()), T.StructField("customerId", T.StringType()),
         T.StructField("quietSince", T.TimestampType()), T.StructField("arrival_time", T.TimestampType()),
     ]
 )
+LAST_CHANGE = T.StructType(
+    [T.StructField("accountId", T.StringType()), T.StructField("arrival_time", T.TimestampType()), T.StructField("feed_id", T.LongType())]
+)
 
 
-def ended_silences(least: int) -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
-    """What to do with one account's new messages: give those that end a silence of ``least`` microseconds or more."""
-
-    def found(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        last, rows = state.get if state.exists else None, []
-        messages = pd.concat(list(parts)).sort_values(["arrival", "feed_id"])
-        for feed_id, customer, arrival in zip(messages.feed_id, messages.customerId, messages.arrival):
-            if last and (arrival, feed_id) <= last:  # a copy delivered again
-                continue
-            if last and arrival - last[0] >= least:
-                rows.append((feed_id, key[0], customer, last[0], arrival))
-            last = int(arrival), int(feed_id)
-        state.update(last)
-        yield pd.DataFrame(rows, columns=["feed_id", "accountId", "customerId", "quiet", "arrival"])
+def ended_silences(messages: DataFrame, known: DataFrame, days: int) -> DataFrame:
+    """Those of ``messages`` that arrive at least ``days`` days after the previous one of their account.
 
-    return found
+    ``known`` has changes of earlier batches, each account's last one among them. Messages that
+    don't follow it are copies delivered again, and are left out.
+    """
+    place = F.struct("arrival_time", "feed_id")
+    rows = messages.withColumn("new", F.lit(True)).unionByName(known.withColumn("new", F.lit(False)), allowMissingColumns=True)
+    account = Window.partitionBy("accountId")
+    rows = rows.withColumn("last", F.max(F.when(~F.col("new"), place)).over(account))
+    rows = rows.where(~F.col("new") | F.col("last").isNull() | (place > F.col("last")))
+    rows = rows.withColumn("quietSince", F.lag("arrival_time").over(account.orderBy("arrival_time", "feed_id")))
+    silence = F.unix_micros("arrival_time") - F.unix_micros("quietSince")
+    return rows.where(F.col("new") & (silence >= days * DAY)).select(*ALERT.fieldNames())
 
 
 def run_dormancy_alerts(
@@ -62,27 +58,26 @@ def run_dormancy_alerts(
     arrival, then ``feed_id``; redelivered copies and invalid messages change
     nothing. An account's first message raises no alert.
     """
-    messages = ch.valid_account_changes(feed_stream(spark, feed_path, schemas.ACCOUNT_FEED, max_files_per_trigger)).select(
-        "accountId", "feed_id", "customerId", F.unix_micros("arrival_time").alias("arrival")
-    )
-    woken = messages.groupBy("accountId").applyInPandasWithState(
-        ended_silences(days * DAY), WOKEN, "arrival long, feed_id long", "append", GroupStateTimeout.NoTimeout
-    )
-    alerts = woken.select(
-        "feed_id", "accountId", "customerId", F.timestamp_micros("quiet").alias("quietSince"), F.timestamp_micros("arrival").alias("arrival_time")
-    )
-    writer = alerts.writeStream.format("parquet").option("path", f"{root}/alerts").option("checkpointLocation", f"{root}/_checkpoint")
+    last_changes = f"{root}/last-changes"
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        messages = ch.valid_account_changes(batch).select("accountId", "feed_id", "customerId", "arrival_time")
+        whole = (batch_id - 1) // WHOLE * WHOLE
+        known = stages.read_batches(spark, last_changes, LAST_CHANGE, range(whole, batch_id))
+        its_own = known.join(messages.select("accountId"), "accountId", "left_semi")
+        stages.write_batch(ended_silences(messages, its_own, days), f"{root}/alerts", batch_id)
+        changes = messages.select(*LAST_CHANGE.fieldNames())
+        changes = changes if batch_id % WHOLE else changes.unionByName(known)
+        stages.write_batch(ch.latest_per_key(changes, "accountId", ["arrival_time", "feed_id"], []), last_changes, batch_id)
+
+    messages = feed_stream(spark, feed_path, schemas.ACCOUNT_FEED, max_files_per_trigger)
+    writer = messages.writeStream.foreachBatch(each).option("checkpointLocation", f"{root}/_checkpoint")
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=available_now)
-    before = spark.conf.get(STORE)
-    spark.conf.set(STORE, ROCKSDB)  # a query takes the setting with it when it starts
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set(STORE, before)
+    return writer.start()
 
 
 def dormancy_alerts(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(ALERT).parquet(f"{root}/alerts")
+    return stages.read_batches(spark, f"{root}/alerts", ALERT)
 
 
 def dormant_accounts_at(spark: SparkSession, folder: str) -> DataFrame:

@@ -197,6 +197,29 @@ def test_dormancy_alerts_do_not_depend_on_batches(spark, folder, pieces, tmp_out
     assert got and compare.same(got, want), compare.diff(got, want)
 
 
+def test_many_accounts_wake_in_one_batch(spark, tmp_path):
+    # Made-up messages: each account changes on the first day and again after 40 days; every third message is delivered twice.
+    day, n = 86_400_000_000, 300_000
+    message = spark.range(2 * n).select(
+        F.col("id").alias("feed_id"), F.lit("C").alias("customerId"), F.format_string("A%d", F.col("id") % n).alias("accountId"),
+        F.lit("5").alias("balance"), F.lit("upsert").alias("op"), F.timestamp_micros(F.expr(f"id div {n} * {40 * day} + id")).alias("event_time"),
+    ).withColumn("arrival_time", F.col("event_time"))
+    message.unionByName(message.where("feed_id % 3 = 0")).write.parquet(f"{tmp_path}/feed")
+    started = time.time()
+    dormancy.run_dormancy_alerts(spark, f"{tmp_path}/feed", f"{tmp_path}/out").awaitTermination()
+    assert time.time() - started < 40
+    got = dormancy.dormancy_alerts(spark, f"{tmp_path}/out").agg(F.count("*"), F.countDistinct("feed_id"), F.min("feed_id")).first()
+    assert tuple(got) == (n, n, n)
+
+
+def test_dormancy_alerts_with_all_accounts_stored_every_second_batch(spark, folder, pieces, tmp_out, monkeypatch):
+    monkeypatch.setattr(dormancy, "WHOLE", 2)
+    dormancy.run_dormancy_alerts(spark, pieces, tmp_out, max_files_per_trigger=1).awaitTermination()
+    got = dormancy.dormancy_alerts(spark, tmp_out).collect()
+    want = compare.duck(folder).sql(sql.read("dormant_accounts")).fetchall()
+    assert got and compare.same(got, want), compare.diff(got, want)
+
+
 @pytest.mark.parametrize("faster", ["account_feed", "address_feed", None])
 def test_takeover_alerts_do_not_depend_on_batches(spark, folder, tmp_path, faster):
     paths = {}
