@@ -166,6 +166,22 @@ def test_document_changes_equal_a_plain_comparison(spark, data_dir):
     assert compare.same(got, wanted), compare.diff(got, wanted)
 
 
+def test_changes_of_a_document_with_very_many_accounts(spark):
+    n = 100_000
+    account = "named_struct('customerId', 'C', 'accountId', format_string('A%06d', i), 'balance', {})"
+    versions = [
+        spark.sql(f"""SELECT 'C' AS customerId, CAST(NULL AS STRING) AS forename, 'S' AS surname,
+            transform(sequence(1, {n}), i -> {account.format(balance)}) AS accounts,
+            array(named_struct('addressId', 'D', 'address', '1, A, B, C')) AS address""").repartition(1)
+        for balance in ("i", "i + i % 2")
+    ]
+    started = time.time()
+    (found,) = feeds.document_changes(*versions).collect()
+    assert time.time() - started < 40
+    assert found.accountsRebalanced == [f"A{i:06d}" for i in range(1, n + 1, 2)]
+    assert found.forename is None and found.accountsAdded == found.accountsRemoved == found.addressesChanged == []
+
+
 def test_messages_far_behind_the_newest_are_delivered(spark, folder, tmp_path):
     feed = tables.account_feed(spark, folder)
     days = feed.agg(F.percentile_approx(F.unix_timestamp("arrival_time"), [0.25, 0.5, 0.75])).first()[0]
