@@ -25,5 +25,5 @@ links AS (SELECT DISTINCT p.customerId, wl.wc FROM parsed p JOIN wl
 n AS (SELECT l.wc, count(*) AS d, sum(coalesce(per.n, 0) * r.k) AS a, sum(coalesce(per.total, 0) * r.k) AS t
       FROM links l JOIN recs r USING (customerId) LEFT JOIN per USING (customerId) GROUP BY l.wc)
 SELECT w.country, w.tier, CAST(coalesce(n.d, 0) AS BIGINT) AS linkedDocuments,
-       CAST(coalesce(n.a, 0) AS BIGINT) AS accounts, CAST(coalesce(n.t, 0) AS BIGINT) AS totalBalance
+       CAST(coalesce(n.a, 0) AS BIGINT) AS accounts, CAST(coalesce(n.t, 0) AS DECIMAL(38,0)) AS totalBalance
 FROM watchlist w LEFT JOIN n ON n.wc = w.country
