@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, types as T
 
 from dossier import schemas
+from dossier.sources import tables
 
 SUCCESS = "_SUCCESS"
 VERSION_PREFIX = "version="
@@ -49,11 +50,11 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
 def write_stage(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Store ``df`` as Parquet at ``path``, replacing earlier output.
 
-    ``single_file`` writes exactly one data file. It shuffles the finished rows
-    into one partition (``repartition(1)``) instead of ``coalesce(1)``, so the
-    work before the write keeps its parallelism.
+    ``single_file`` writes exactly one data file. The finished rows are stored in
+    parts first, so that the work before the write keeps its parallelism and the one
+    task that writes the file reads compressed columns, not shuffled rows.
     """
-    out = df.repartition(1) if single_file else df
+    out = tables.stored(df, "parts").coalesce(1) if single_file else df
     out.write.mode("overwrite").parquet(path)
 
 

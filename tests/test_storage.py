@@ -41,6 +41,14 @@ def test_single_file_write(spark, tmp_out):
     assert spark.read.parquet(path).count() == 1000
 
 
+def test_a_single_file_is_written_from_stored_parts(spark, tmp_out, monkeypatch):
+    seen = []
+    monkeypatch.setattr(stages.tables, "stored", lambda df, name, store=stages.tables.stored: seen.append(store(df, name)) or seen[-1])
+    stages.write_stage(spark.range(1000).repartition(7), os.path.join(tmp_out, "one"), single_file=True)
+    assert len(seen[0].inputFiles()) == 7
+    assert len(stages.data_files(spark, os.path.join(tmp_out, "one"))) == 1
+
+
 def test_csv_binds_by_header_and_keeps_text(spark, tmp_out):
     # Made-up address rows with quoting, spacing and NULL edge cases.
     rows = [("D1", "C1", '1, "Quoted" Rd, Leeds, UK'), ("D2", None, "  2, Spaced , X, Y  "),
