@@ -142,8 +142,10 @@ def without_repeated_lines(docs: DataFrame, block_words: int = BLOCK_WORDS) -> D
         columns = [shorter.cast(pa.string()), pa.array(n_lines), pa.array(n_deleted)]
         return pa.StructArray.from_arrays(columns, names=["text", "n_lines", "n_deleted"])
 
+    # Called nondeterministic, or Spark runs it once more for a filter on the counts, with twice the Python workers.
+    once = delete.asNondeterministic()
     done = docs.join(own, F.col("doc_id") == F.col("__first"), "left").withColumn(
-        "__done", delete("text", F.col("doc_id").isNotNull(), "__own")
+        "__done", once("text", F.col("doc_id").isNotNull(), "__own")
     )
     kept = [F.col("__done.text").alias("text") if c == "text" else F.col(c) for c in docs.columns]
     return done.select(*kept, "__done.n_lines", "__done.n_deleted")

@@ -60,6 +60,12 @@ def test_a_stage_keeps_what_it_does_not_reject(spark, corpus, name, gone, change
     assert stage(spark, docs.limit(0), folder).count() == 0
 
 
+def test_passages_are_deleted_once_for_text_and_counts(spark, corpus):
+    docs, folder = corpus
+    plan = pipeline.drop_repeated_lines(spark, docs, folder)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("[delete(") == 1
+
+
 def test_all_stages(spark, corpus):
     assert ORDER == ["toxicity", "line dedup", "near copies", "decontamination", "packing"]
     docs, folder = corpus
