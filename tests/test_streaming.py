@@ -108,6 +108,15 @@ def test_refresh_equals_recomputation_over_final_states(spark, data_dir):
         assert compare.same(got, want), compare.diff(got, want)
 
 
+def test_refresh_merges_into_stored_states(spark, folder, monkeypatch):
+    read = []
+    for name in ("merge_account_changes", "merge_address_changes"):
+        merge = getattr(feeds.ch, name)
+        monkeypatch.setattr(feeds.ch, name, lambda state, changes, merge=merge: read.append(state.inputFiles()) or merge(state, changes))
+    feeds.refreshed_documents(spark, folder)
+    assert len(read) == 2 and all(read) and not [f for files in read for f in files if "_data.parquet" in f]
+
+
 def test_address_merge_equals_one_pass(spark, folder, tmp_out):
     q = sf.run_address_merge(spark, tables.table_path(folder, "address_feed"), tables.addresses_text(spark, folder),
                              tmp_out)
